@@ -1,19 +1,36 @@
 """DuckDB reference SQL for queries whose result SQL can state exactly.
 
 Each ``<query>.sql`` file computes a query's result from the raw tables,
-registered as views under their table names. Tests compare the Spark result
-with it; the SQL is an independent statement of the same rules.
+registered as views under their table names. Its first line names the shared
+CTE preludes it builds on (``-- uses: signals_base positions_base``); the
+``*_base.sql`` files hold those preludes and are not queries themselves. The
+SQL is an independent statement of the same rules, used by the tests.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+USES = "-- uses:"
+
+
+def _text(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def compose(name: str) -> str:
+    """The runnable SQL of one query: its preludes followed by its final SELECT."""
+    body = _text(name)
+    first, _, rest = body.partition("\n")
+    bases = first[len(USES):].split() if first.startswith(USES) else []
+    return "\n".join([*(_text(b) for b in bases), rest if bases or first.startswith(USES) else body])
+
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text for every ``.sql`` file in this package."""
-    out = {}
-    for entry in resources.files(__package__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
-    return out
+    """Query name -> SQL text for every query file in this package."""
+    names = sorted(
+        e.name[:-4]
+        for e in resources.files(__package__).iterdir()
+        if e.name.endswith(".sql") and not e.name.endswith("_base.sql")
+    )
+    return {n: compose(n) for n in names}
