@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.operators.series import running_product, simple_returns
+from glidepath.operators.series import running_product
 
 EQUITY = "equity"
 BOND = "bond"
@@ -18,11 +18,6 @@ def sleeve_weight(exposure, sleeve, funds):
     return F.when(sleeve == F.lit(EQUITY), exposure / funds).otherwise((F.lit(1.0) - exposure) / funds)
 
 
-def fund_returns(dense: DataFrame) -> DataFrame:
-    """asset_ret of every fund along its market's fund calendar (gaps filled)."""
-    return simple_returns(dense, ["market", "code"], close="close", out="asset_ret")
-
-
 def positions(fund_rows: DataFrame, exposures: DataFrame) -> DataFrame:
     """Return and weight of every configured fund per market, profile and date.
 

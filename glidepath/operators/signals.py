@@ -92,8 +92,7 @@ def expand_profiles(df: DataFrame, profiles: DataFrame) -> DataFrame:
     and every input row yields exactly |profiles| output rows; nothing else is
     paired.
     """
-    dim = profiles.select("profile", "ratio").dropDuplicates(["profile"])
-    return df.crossJoin(F.broadcast(dim))
+    return df.crossJoin(F.broadcast(profiles.select("profile", "ratio")))
 
 
 def profile_exposure(signals: DataFrame, profiles: DataFrame) -> DataFrame:

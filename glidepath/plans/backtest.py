@@ -17,11 +17,10 @@ from glidepath.operators.allocation import (
     EQUITY,
     PERFORMANCE_COLUMNS,
     POSITION_COLUMNS,
-    fund_returns,
     performance,
     sleeve_weight,
 )
-from glidepath.operators.calendar import align_calendar, attach_universe, universe_dim
+from glidepath.operators.calendar import attach_universe, calendar_cells, densify, own_returns, universe_dim
 from glidepath.operators.signals import expand_profiles, index_signals
 from glidepath.params import DEFAULT_PARAMS, StrategyParams
 
@@ -44,20 +43,35 @@ def run_backtest(
     """Backtest every market and profile.
 
     index_series: (market, trade_date, close), cleaned, one row per date.
-    asset_series: (code, trade_date, close) with configured codes, cleaned.
+    asset_series: (code, trade_date, close) with configured codes, cleaned;
+    repeated copies of a row are allowed.
+
+    Shuffles: the index window (by market), the fund window (by market and
+    code), the per-date cells and the signals (both by market and date, which
+    the daily aggregation then reuses) and the growth window (by market and
+    profile). Funds and index rows are never sorted together.
     """
     signals = index_signals(index_series, params)
     universe = universe_dim(fund_universe)
     fund_bars = attach_universe(asset_series, fund_universe).select("market", "code", "trade_date", "close")
-    funds = fund_returns(align_calendar(fund_bars, universe))
-    per_date = funds.join(
+    cells = calendar_cells(own_returns(fund_bars))
+    per_date = cells.join(
         signals.select("market", "trade_date", "held", "benchmark_growth"), ["market", "trade_date"], "left"
     )
     detail = (
-        expand_profiles(per_date, profiles)
+        expand_profiles(densify(per_date, universe), profiles)
         .withColumn("exposure", F.col("held") * F.col("ratio"))
         .withColumn("weight", sleeve_weight(F.col("exposure"), F.col("sleeve"), F.col("funds")))
     )
+    return BacktestResult(signals, detail, detail.select(*POSITION_COLUMNS), performance_of(detail))
+
+
+def performance_of(detail: DataFrame) -> DataFrame:
+    """Daily portfolio return (equity sleeve + bond sleeve), exposure, benchmark and growth.
+
+    The aggregation keys contain the (market, trade_date) partitioning of the
+    detail rows, so it needs no further shuffle.
+    """
     term = F.col("weight") * F.col("asset_ret")
     eq = F.coalesce(F.sum(F.when(F.col("sleeve") == EQUITY, term)), F.lit(0.0))
     bd = F.coalesce(F.sum(F.when(F.col("sleeve") != EQUITY, term)), F.lit(0.0))
@@ -66,5 +80,4 @@ def run_backtest(
         (eq + bd).alias("portfolio_ret"),
         F.max("benchmark_growth").alias("benchmark_growth"),
     )
-    perf = performance(daily).select(*PERFORMANCE_COLUMNS)
-    return BacktestResult(signals, detail, detail.select(*POSITION_COLUMNS), perf)
+    return performance(daily).select(*PERFORMANCE_COLUMNS)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from glidepath.operators import allocation as A
 from glidepath.operators import calendar as C
 from glidepath.operators import series as R
 from glidepath.operators import signals as G
-from glidepath.plans.backtest import run_backtest
+from glidepath.plans.backtest import performance_of, run_backtest
 from glidepath.params import DEFAULT_PARAMS, StrategyParams
 from glidepath.session import run_folder
 from glidepath.sources import bars as B
@@ -41,7 +42,7 @@ def _backtest(spark, data_dir, params=DEFAULT_PARAMS, as_of=None, days=None):
         asset_bars = lookback_rows(asset_bars, as_of, days)
     return run_backtest(
         B.index_series(index_bars, t.markets),
-        B.asset_series(asset_bars),
+        B.asset_series(asset_bars, distinct=False),
         t.fund_universe,
         t.risk_profiles,
         params,
@@ -146,9 +147,14 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily backtest per market and profile; writes performance and positions tables."""
     res = _backtest(spark, data_dir)
     folder = run_folder(spark, "backtest")
-    perf = write_table(res.performance, f"{folder}/performance")
-    write_table(res.positions, f"{folder}/positions")
-    return perf
+    # Both tables derive from the per-fund detail; keep it once instead of
+    # computing the whole plan for each write.
+    detail = res.detail.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(detail.select(*A.POSITION_COLUMNS), f"{folder}/positions")
+        return write_table(performance_of(detail), f"{folder}/performance")
+    finally:
+        detail.unpersist()
 
 
 def backtest_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,24 +30,29 @@ def index_series(index_bars: DataFrame, markets: DataFrame) -> DataFrame:
         clean_price("close_p").alias("close"),
     ).where(F.col("scode").isNotNull() & F.col("trade_date").isNotNull())
     dim = markets.select("market", F.col("index_code").alias("scode"))
+    # One hash partitioning by market serves both the de-duplication and the
+    # signal windows downstream.
     return (
         bars.join(dim, "scode")
+        .repartition("market")
         .dropDuplicates(["market", "trade_date"])
         .select("market", "trade_date", "close")
     )
 
 
-def asset_series(asset_bars: DataFrame) -> DataFrame:
-    """(code, trade_date, close) with the configured ``A`` code, one row per code and date."""
-    return (
-        asset_bars.select(
-            prefix_code("code").alias("code"),
-            parse_trade_date("td").alias("trade_date"),
-            clean_price("close_ap").alias("close"),
-        )
-        .where(F.col("code").isNotNull() & F.col("trade_date").isNotNull())
-        .dropDuplicates(["code", "trade_date"])
-    )
+def asset_series(asset_bars: DataFrame, distinct: bool = True) -> DataFrame:
+    """(code, trade_date, close) with the configured ``A`` code.
+
+    With ``distinct`` one row per code and date; without, repeated copies
+    remain, for consumers that de-duplicate on a partitioning they need
+    anyway (the backtest does so per fund, after filtering to the universe).
+    """
+    rows = asset_bars.select(
+        prefix_code("code").alias("code"),
+        parse_trade_date("td").alias("trade_date"),
+        clean_price("close_ap").alias("close"),
+    ).where(F.col("code").isNotNull() & F.col("trade_date").isNotNull())
+    return rows.dropDuplicates(["code", "trade_date"]) if distinct else rows
 
 
 def named_index_bars(bars: DataFrame, index_names: DataFrame) -> DataFrame:
