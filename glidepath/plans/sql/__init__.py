@@ -18,12 +18,25 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def _continued(prelude: str) -> str:
+    """A prelude that opens with WITH, continued as further CTEs of an earlier WITH."""
+    lines = prelude.split("\n")
+    for i, line in enumerate(lines):
+        if line.startswith("WITH "):
+            lines[i] = ", " + line[len("WITH "):]
+            break
+    return "\n".join(lines)
+
+
 def compose(name: str) -> str:
     """The runnable SQL of one query: its preludes followed by its final SELECT."""
     body = _text(name)
     first, _, rest = body.partition("\n")
-    bases = first[len(USES):].split() if first.startswith(USES) else []
-    return "\n".join([*(_text(b) for b in bases), rest if bases or first.startswith(USES) else body])
+    if not first.startswith(USES):
+        return body
+    bases = first[len(USES):].split()
+    parts = [_text(b) if i == 0 else _continued(_text(b)) for i, b in enumerate(bases)]
+    return "\n".join([*parts, rest])
 
 
 def reference_sql() -> dict[str, str]:
