@@ -29,23 +29,28 @@ def intraday_run(
     quotes: DataFrame,
     as_of: dt.datetime | None = None,
     params: StrategyParams = DEFAULT_PARAMS,
+    stamped: bool = False,
 ) -> BacktestResult:
-    """Backtest over history extended by the snapshot of ``quotes`` at ``as_of``."""
-    snap_idx, snap_funds = Q.snapshot_bars(quotes, as_of)
+    """Backtest over history extended by the snapshot of ``quotes`` at ``as_of``.
+
+    ``quotes`` are mapped quotes, or with ``stamped`` an already dated
+    snapshot (one row per instrument).
+    """
+    snap_idx, snap_funds = Q.snapshot_bars(quotes, as_of, stamped)
     idx = Q.extend_with_snapshot(index_series, snap_idx, ["market"])
     funds = Q.extend_with_snapshot(asset_series, snap_funds, ["code"])
     return run_backtest(idx, funds, fund_universe, profiles, params)
 
 
 def _intraday(t: RawTables, as_of: dt.datetime | None) -> BacktestResult:
-    quotes = Q.all_quotes(t.index_ticks, t.asset_ticks, t.markets, t.fund_universe)
+    snap = Q.latest_snapshot(t.index_ticks, t.asset_ticks, t.markets, t.fund_universe, as_of)
     return intraday_run(
         B.index_series(t.index_bars, t.markets),
-        B.asset_series(t.asset_bars),
+        B.asset_series(t.asset_bars, distinct=False),
         t.fund_universe,
         t.risk_profiles,
-        quotes,
-        as_of,
+        snap,
+        stamped=True,
     )
 
 
@@ -63,22 +68,21 @@ def append_snapshot(spark: SparkSession, data_dir: str, as_of: dt.datetime | Non
     """Index history plus the snapshot bar at ``as_of``, labelled by source; history wins."""
     t = load_raw(spark, data_dir)
     history = B.index_series(t.index_bars, t.markets).withColumn("source", F.lit("history"))
-    snap_idx, _ = Q.snapshot_bars(Q.index_quotes(t.index_ticks, t.markets), as_of)
+    snap_idx, _ = Q.snapshot_bars(Q.stamp_snapshot_date(Q.latest_index_quotes(t.index_ticks, t.markets, as_of)), stamped=True)
     return Q.extend_with_snapshot(history, snap_idx.withColumn("source", F.lit("snapshot")), ["market"])
 
 
 def stamp_snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest quote per instrument over all quotes, dated by its market and feed's newest quote."""
     t = load_raw(spark, data_dir)
-    quotes = Q.all_quotes(t.index_ticks, t.asset_ticks, t.markets, t.fund_universe)
-    snap = Q.stamp_snapshot_date(Q.latest_quotes(quotes))
+    snap = Q.latest_snapshot(t.index_ticks, t.asset_ticks, t.markets, t.fund_universe)
     return snap.select("market", "feed", "code", "trade_date", "close")
 
 
 def index_snapshot(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Current level of each market's index as a provisional bar."""
     t = load_raw(spark, data_dir)
-    snap = Q.latest_quotes(Q.index_quotes(t.index_ticks, t.markets), as_of)
+    snap = Q.latest_index_quotes(t.index_ticks, t.markets, as_of)
     return snap.select(
         "market", "code", F.to_date("quote_ts").alias("trade_date"), "quote_ts", "open", "high", "low", "close"
     )
@@ -87,7 +91,7 @@ def index_snapshot(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
 def asset_snapshot(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Current quote of every configured fund, dated by its market's newest fund quote."""
     t = load_raw(spark, data_dir)
-    snap = Q.stamp_snapshot_date(Q.latest_quotes(Q.asset_quotes(t.asset_ticks, t.fund_universe), as_of))
+    snap = Q.stamp_snapshot_date(Q.latest_fund_quotes(t.asset_ticks, t.fund_universe, as_of))
     return snap.select("market", "code", "name", "trade_date", "quote_ts", "open", "high", "low", "close")
 
 

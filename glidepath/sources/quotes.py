@@ -115,14 +115,74 @@ def quote_rejects(index_ticks: DataFrame, asset_ticks: DataFrame, markets: DataF
     )
 
 
-def snapshot_bars(quotes: DataFrame, as_of: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """Provisional bars from the latest quotes: (index rows, fund rows).
+def _best(cols: list[str]):
+    return F.max_by(F.struct(*cols), F.struct("quote_ts", "seq")).alias("_q")
+
+
+def latest_index_quotes(index_ticks: DataFrame, markets: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Newest usable quote of each configured index at or before ``as_of``.
+
+    Raw ticks are reduced to one row per feed code first (a map-side combined
+    aggregation, so a busy index costs one partial row per partition) and
+    only then joined to the market dimension.
+    """
+    q = index_ticks.select(
+        "feed_code", parse_quote_ts("rms_dtm").alias("quote_ts"), "seq", clean_price("cur_p").alias("close")
+    ).where(F.col("quote_ts").isNotNull() & F.col("close").isNotNull())
+    if as_of is not None:
+        q = q.where(F.col("quote_ts") <= F.lit(as_of))
+    best = q.groupBy("feed_code").agg(_best(["quote_ts", "seq", "close"])).select("feed_code", "_q.*")
+    dim = markets.select("market", F.col("index_code").alias("code"), "feed_code")
+    return best.join(dim, "feed_code").select(
+        "market",
+        F.lit("index").alias("feed"),
+        "code",
+        "quote_ts",
+        "seq",
+        F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("double").alias("open"),
+        F.lit(None).cast("double").alias("high"),
+        F.lit(None).cast("double").alias("low"),
+        "close",
+    )
+
+
+def latest_fund_quotes(asset_ticks: DataFrame, fund_universe: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Newest usable quote of each configured fund at or before ``as_of`` (reduced before the join)."""
+    q = asset_ticks.select(
+        "isin",
+        parse_quote_ts("rms_dtm").alias("quote_ts"),
+        "seq",
+        F.col("open_p").alias("open"),
+        F.col("high_p").alias("high"),
+        F.col("low_p").alias("low"),
+        clean_price("cur_p").alias("close"),
+    ).where(F.col("quote_ts").isNotNull() & F.col("close").isNotNull())
+    if as_of is not None:
+        q = q.where(F.col("quote_ts") <= F.lit(as_of))
+    best = q.groupBy("isin").agg(_best(["quote_ts", "seq", "open", "high", "low", "close"])).select("isin", "_q.*")
+    dim = fund_universe.select("isin", "market", "code", F.col("label").alias("name"))
+    return best.join(dim, "isin").select(
+        "market", F.lit("asset").alias("feed"), "code", "quote_ts", "seq", "name", "open", "high", "low", "close"
+    )
+
+
+def latest_snapshot(index_ticks, asset_ticks, markets, fund_universe, as_of: dt.datetime | None = None) -> DataFrame:
+    """Newest quote of every configured index and fund, dated per market and feed."""
+    return stamp_snapshot_date(
+        latest_index_quotes(index_ticks, markets, as_of).unionByName(latest_fund_quotes(asset_ticks, fund_universe, as_of))
+    )
+
+
+def snapshot_bars(quotes: DataFrame, as_of: dt.datetime | None = None, stamped: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Provisional bars from quotes: (index rows, fund rows).
 
     Index rows are (market, trade_date, close); fund rows (code, trade_date,
     close). All rows of a market's index, and separately of its funds, take
-    the date of the newest quote among them.
+    the date of the newest quote among them. With ``stamped`` the input is
+    already a dated snapshot (one row per instrument).
     """
-    snap = stamp_snapshot_date(latest_quotes(quotes, as_of))
+    snap = quotes if stamped else stamp_snapshot_date(latest_quotes(quotes, as_of))
     idx = snap.where(F.col("feed") == "index").select("market", "trade_date", "close")
     funds = snap.where(F.col("feed") == "asset").select("code", "trade_date", "close")
     return idx, funds
