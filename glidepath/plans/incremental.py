@@ -1,14 +1,24 @@
 """Incremental signal maintenance: extend a stored signals table by new bars.
 
 Only the last ``window`` stored rows per market are read back as context, so
-the daily cost is proportional to the new bars, not to the whole history.
+the daily cost is proportional to the new bars, not to the whole history. The
+same state serves intraday rounds: a snapshot dated after all history needs
+only the stored signals and each fund's last close.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from dataclasses import dataclass
 
-from glidepath.operators.signals import extend_signals, profile_exposure
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from glidepath.operators.allocation import sleeve_weight
+from glidepath.operators.calendar import attach_universe, universe_dim
+from glidepath.functions.strategy import d1_score, held_weight, rebalance_signal, target_weight, trailing_strike
+from glidepath.operators.signals import expand_profiles, extend_signals, index_signals, profile_exposure
 from glidepath.params import DEFAULT_PARAMS, StrategyParams
 from glidepath.session import run_folder
 from glidepath.sources.sink import append_table, write_table
@@ -36,3 +46,136 @@ def update_signals(
 def exposures_of(new_signals: DataFrame, profiles: DataFrame) -> DataFrame:
     """Profile exposure of freshly appended signal rows."""
     return profile_exposure(new_signals, profiles)
+
+
+@dataclass(frozen=True)
+class HistoryState:
+    """What a date after history needs from history, computed once and kept.
+
+    index_state one row per market: the last row's first-pass seed and
+                benchmark growth, the last usable close, and the highest close
+                and number of usable closes among the last ``window - 1`` rows
+    fund_last   per configured fund: its last bar date and last usable close
+    market_end  per market: the last fund-calendar date and the held weight then
+    end_date    the newest date of any stored index or fund row
+    """
+
+    index_state: DataFrame
+    fund_last: DataFrame
+    market_end: DataFrame
+    end_date: dt.date | None
+    params: StrategyParams
+
+
+def history_state(
+    index_series: DataFrame, asset_series: DataFrame, fund_universe: DataFrame, params: StrategyParams = DEFAULT_PARAMS
+) -> HistoryState:
+    """Compute and persist the history state used by live and cut-off rounds."""
+    c = F.col
+    signals = index_signals(index_series, params)
+    newest_first = Window.partitionBy("market").orderBy(c("trade_date").desc())
+    ranked = signals.withColumn("_rn", F.row_number().over(newest_first))
+    tail = c("_rn") <= F.lit(params.window - 1)
+    index_state = (
+        ranked.groupBy("market")
+        .agg(
+            F.max("trade_date").alias("last_date"),
+            F.max(F.when(c("_rn") == 1, c("seed"))).alias("prev_seed"),
+            F.max(F.when(c("_rn") == 1, c("benchmark_growth"))).alias("last_growth"),
+            F.max_by("close", F.when(c("close").isNotNull(), c("trade_date"))).alias("last_filled"),
+            F.max(F.when(tail, c("close"))).alias("tail_max"),
+            F.count(F.when(tail, c("close"))).alias("tail_count"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    fund_last = (
+        attach_universe(asset_series, fund_universe)
+        .groupBy("market", "code")
+        .agg(
+            F.max("trade_date").alias("last_date"),
+            F.max_by("close", F.when(c("close").isNotNull(), c("trade_date"))).alias("last_close"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    ends = fund_last.groupBy("market").agg(F.max("last_date").alias("trade_date"))
+    market_end = ends.join(signals.select("market", "trade_date", "held"), ["market", "trade_date"], "left").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    # One row: the newest stored date (a single value, used to pick the path).
+    both = index_state.select(c("last_date").alias("d")).unionByName(fund_last.select(c("last_date").alias("d")))
+    end_date = both.agg(F.max("d")).first()[0]
+    return HistoryState(index_state, fund_last, market_end, end_date, params)
+
+
+def snapshot_is_new(state: HistoryState, snapshot: DataFrame) -> bool:
+    """True when every snapshot bar is dated after all stored history (one small aggregate)."""
+    first = snapshot.agg(F.min("trade_date")).first()[0]
+    return first is None or state.end_date is None or first > state.end_date
+
+
+def next_signals(state: HistoryState, bars: DataFrame) -> DataFrame:
+    """Signal row of an index bar dated after its market's stored history.
+
+    Closed form of the chain's last step: the trailing high is the stored
+    tail maximum and the new close, defined when the tail holds
+    ``window - 1`` usable closes; drift grows the last stored seed. Each bar
+    is its own scenario (no chaining between bars), so ``bars`` may carry
+    several alternative dates per market. Equal to the window chain over
+    history plus the bar.
+    """
+    p = state.params
+    c = F.col
+    j = bars.join(state.index_state, "market", "left")
+    ret = F.coalesce(F.try_divide(c("close"), c("last_filled")) - F.lit(1.0), F.lit(0.0))
+    full_tail = F.coalesce(c("tail_count"), F.lit(0)) == F.lit(p.window - 1)
+    peak = F.when(full_tail & c("close").isNotNull(), F.greatest(c("tail_max"), c("close")))
+    out = (
+        j.withColumn("index_ret", ret)
+        .withColumn("peak", peak)
+        .withColumn("strike", trailing_strike(c("close"), c("peak"), p.markup))
+        .withColumn("d1", d1_score(c("close"), c("strike"), p))
+        .withColumn("target", target_weight(c("d1")))
+        .withColumn("drifted", F.coalesce(c("prev_seed") * (F.lit(1.0) + c("index_ret")), F.lit(0.0)))
+        .withColumn("signal", rebalance_signal(c("target"), c("drifted"), p.band))
+        .withColumn("held", held_weight(c("target"), c("drifted"), c("signal")))
+        .withColumn("benchmark_growth", F.coalesce(c("last_growth"), F.lit(1.0)) * (F.lit(1.0) + c("index_ret")))
+    )
+    return out.drop("last_date", "prev_seed", "last_growth", "last_filled", "tail_max", "tail_count")
+
+
+def positions_after_history(
+    state: HistoryState,
+    snapshot: DataFrame,
+    fund_universe: DataFrame,
+    profiles: DataFrame,
+    by: list[str] | None = None,
+) -> DataFrame:
+    """Positions (with exposure and benchmark growth) on snapshot dates after all history.
+
+    ``snapshot`` is a dated snapshot (market, feed, code, trade_date, close),
+    optionally with scenario keys ``by`` (e.g. one snapshot per quote day);
+    scenarios never see each other's bars. A fund's return is its snapshot
+    close over its last stored close (0 without a quote or an earlier close);
+    exposure comes from the index bar of the same date, NULL without one.
+    """
+    by = list(by or [])
+    c = F.col
+    snap_idx = snapshot.where(c("feed") == "index").select(*by, "market", "trade_date", "close")
+    sig = next_signals(state, snap_idx).select(*by, "market", "trade_date", "held", "benchmark_growth")
+    fund_snap = snapshot.where(c("feed") == "asset")
+    fund_dates = fund_snap.select(*by, "market", "trade_date").distinct()
+    quotes = fund_snap.select(*by, "code", c("close").alias("_snap"))
+    funds = (
+        universe_dim(fund_universe)
+        .join(fund_dates, "market")
+        .join(quotes, [*by, "code"], "left")
+        .join(state.fund_last.select("market", "code", "last_close"), ["market", "code"], "left")
+        .withColumn("asset_ret", F.coalesce(F.try_divide(c("_snap"), c("last_close")) - F.lit(1.0), F.lit(0.0)))
+        .withColumn("close", c("_snap"))
+        .drop("_snap", "last_close")
+    )
+    return (
+        expand_profiles(funds.join(sig, [*by, "market", "trade_date"], "left"), profiles)
+        .withColumn("exposure", c("held") * c("ratio"))
+        .withColumn("weight", sleeve_weight(c("exposure"), c("sleeve"), c("funds")))
+    )

@@ -18,13 +18,16 @@ idempotent: keys already appended are not written again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from glidepath.operators.allocation import POSITION_COLUMNS
 from glidepath.operators.publish import sink_rows
 from glidepath.plans.backtest import run_backtest
+from glidepath.plans.incremental import HistoryState, history_state, positions_after_history
 from glidepath.session import run_folder
 from glidepath.sources import bars as B
 from glidepath.sources import quotes as Q
@@ -46,36 +49,50 @@ def cutoff_snapshots(quotes: DataFrame, cutoff: dt.timedelta = DEFAULT_CUTOFF, l
     arrival = F.col("recv_ts") - F.expr("INTERVAL 1 MICROSECOND")
     day_of_arrival = F.date_add(F.to_date(F.col("_arrival") - F.make_interval(secs=F.lit(deadline))), 1)
     tod = F.unix_seconds(F.col("quote_ts")) - F.unix_seconds(F.date_trunc("day", F.col("quote_ts")).cast("timestamp"))
-    qualified = (
-        quotes.withColumn("_arrival", arrival)
-        .withWatermark("_arrival", "0 seconds")
-        .where((F.to_date("quote_ts") == day_of_arrival) & (tod < F.lit(_seconds(cutoff))))
-    )
-    best = F.max_by(F.struct("quote_ts", "seq", "close"), F.struct("quote_ts", "seq")).alias("_q")
+    qualifies = (F.to_date("quote_ts") == day_of_arrival) & (tod < F.lit(_seconds(cutoff)))
+    # Every usable quote passes the watermark, so arrivals after the cut-off
+    # close the day; only qualifying quotes compete for the snapshot (the
+    # ordering is NULL for the others, which max_by skips).
+    stamped = quotes.withColumn("_arrival", arrival).withWatermark("_arrival", "0 seconds")
+    best = F.max_by(F.struct("quote_ts", "seq", "close"), F.when(qualifies, F.struct("quote_ts", "seq"))).alias("_q")
     win = F.window("_arrival", "1 day", startTime=f"{deadline} seconds")
-    return qualified.groupBy(win.alias("w"), "market", "feed", "code").agg(best).select(
-        F.to_date(F.col("w.end")).alias("quote_day"), "market", "feed", "code", "_q.*"
+    return (
+        stamped.groupBy(win.alias("w"), "market", "feed", "code")
+        .agg(best)
+        .where(F.col("_q").isNotNull())
+        .select(F.to_date(F.col("w.end")).alias("quote_day"), "market", "feed", "code", "_q.*")
     )
 
 
-def publish_day(
-    spark: SparkSession,
-    snapshot: DataFrame,
-    day: dt.date,
+def batch_positions(
+    batch: DataFrame,
+    days: list[dt.date],
+    state: HistoryState,
     index_series: DataFrame,
     asset_series: DataFrame,
     fund_universe: DataFrame,
     profiles: DataFrame,
-    target_path: str,
-) -> None:
-    """Publish the positions dated ``day`` computed with that day's snapshot."""
-    from glidepath.plans.publishing import publish_to
-
-    snap_idx, snap_funds = Q.snapshot_bars(snapshot.withColumn("name", F.lit(None).cast("string")))
-    idx = Q.extend_with_snapshot(index_series, snap_idx, ["market"])
-    funds = Q.extend_with_snapshot(asset_series, snap_funds, ["code"])
-    pos = run_backtest(idx, funds, fund_universe, profiles).positions.where(F.col("trade_date") == F.lit(day))
-    publish_to(spark, sink_rows(pos), target_path, profiles)
+) -> DataFrame:
+    """Positions dated on each closed day, each computed with that day's snapshot alone.
+
+    When every day follows all stored history (the normal live case), all
+    days run as scenarios of one plan over the stored state. Otherwise each
+    day recomputes the backtest over history extended by its snapshot.
+    """
+    snap = batch.withColumn("name", F.lit(None).cast("string"))
+    newest = F.max("quote_ts").over(Window.partitionBy("quote_day", "market", "feed"))
+    snap = snap.withColumn("trade_date", F.to_date(newest))
+    if state.end_date is None or min(days) > state.end_date:
+        pos = positions_after_history(state, snap, fund_universe, profiles, by=["quote_day"])
+        return pos.where(F.col("trade_date") == F.col("quote_day")).select(*POSITION_COLUMNS)
+    parts = []
+    for day in days:
+        one = snap.where(F.col("quote_day") == F.lit(day)).drop("quote_day")
+        snap_idx, snap_funds = Q.snapshot_bars(one, stamped=True)
+        idx = Q.extend_with_snapshot(index_series, snap_idx, ["market"])
+        funds = Q.extend_with_snapshot(asset_series, snap_funds, ["code"])
+        parts.append(run_backtest(idx, funds, fund_universe, profiles).positions.where(F.col("trade_date") == F.lit(day)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_cutoff_publish(
@@ -96,16 +113,22 @@ def run_cutoff_publish(
     """Start the cut-off stream; closed days are published in day order into ``target_path``."""
     index_series = index_series.persist(StorageLevel.MEMORY_AND_DISK)
     asset_series = asset_series.persist(StorageLevel.MEMORY_AND_DISK)
+    state = history_state(index_series, asset_series, fund_universe)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        from glidepath.plans.publishing import publish_to
+
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         # The distinct closed days of one micro-batch: a handful of dates.
         days = sorted(r["quote_day"] for r in batch.select("quote_day").distinct().collect())
-        for day in days:
-            snap = batch.where(F.col("quote_day") == F.lit(day)).drop("quote_day")
-            publish_day(spark, snap, day, index_series, asset_series, fund_universe, profiles, target_path)
-            if on_batch is not None:
-                on_batch(batch_id, day)
+        if days:
+            # Each day is computed with its own snapshot; days never share a
+            # key, so one insert-if-absent publish covers the whole batch.
+            rows = batch_positions(batch, days, state, index_series, asset_series, fund_universe, profiles)
+            publish_to(spark, sink_rows(rows), target_path, profiles)
+            for day in days:
+                if on_batch is not None:
+                    on_batch(batch_id, day)
         batch.unpersist()
 
     writer = (
@@ -120,7 +143,7 @@ def run_cutoff_publish(
 
 def cutoff_job_inputs(spark: SparkSession, data_dir: str):
     t = load_raw(spark, data_dir)
-    return t, B.index_series(t.index_bars, t.markets), B.asset_series(t.asset_bars)
+    return t, B.index_series(t.index_bars, t.markets), B.asset_series(t.asset_bars, distinct=False)
 
 
 def published_since(spark: SparkSession, target_path: str, before: DataFrame) -> DataFrame:

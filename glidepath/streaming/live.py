@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.strategy import exposure_text
 from glidepath.plans.daily import latest_exposure_of
+from glidepath.operators.signals import expand_profiles
+from glidepath.plans.incremental import HistoryState, history_state, positions_after_history, snapshot_is_new
 from glidepath.plans.intraday import intraday_run
+from glidepath.sources import quotes as Q
 from glidepath.session import run_folder
 from glidepath.sources import bars as B
 from glidepath.sources.tables import load_raw
@@ -22,6 +25,21 @@ from glidepath.streaming.feeds import batch_folder, newest_batch, quote_stream
 from glidepath.streaming.latest import latest_quote_state
 
 
+def latest_after_history(state: HistoryState, snap: DataFrame, fund_universe: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Newest exposure per market and profile from the stored state and a new snapshot.
+
+    A market with fund quotes ends on its snapshot date; one without ends on
+    its last stored fund-calendar date, whose exposure comes from the stored
+    signals.
+    """
+    detail = positions_after_history(state, snap, fund_universe, profiles)
+    fresh = detail.groupBy("market", "profile", "trade_date").agg(F.max("exposure").alias("exposure"))
+    stored = expand_profiles(state.market_end, profiles).select(
+        "market", "profile", "trade_date", (F.col("held") * F.col("ratio")).alias("exposure")
+    )
+    return latest_exposure_of(fresh.unionByName(stored))
+
+
 def run_live_exposure(
     spark: SparkSession,
     quotes: DataFrame,
@@ -34,17 +52,28 @@ def run_live_exposure(
     available_now: bool = False,
     interval: str = "5 seconds",
 ):
-    """Start the live-exposure stream (a round every ``interval`` unless ``available_now``)."""
+    """Start the live-exposure stream (a round every ``interval`` unless ``available_now``).
+
+    History is read once: its signals and each fund's last close are kept
+    (``history_state``), so a round whose snapshot follows history touches
+    only that state and the snapshot.
+    """
     index_series = index_series.persist(StorageLevel.MEMORY_AND_DISK)
     asset_series = asset_series.persist(StorageLevel.MEMORY_AND_DISK)
+    state = history_state(index_series, asset_series, fund_universe)
 
-    def sink(snapshot: DataFrame, batch_id: int) -> None:
-        snap = snapshot.withColumn("name", F.lit(None).cast("string"))
-        res = intraday_run(index_series, asset_series, fund_universe, profiles, snap)
-        latest = latest_exposure_of(res.performance)
+    def sink(latest_quotes: DataFrame, batch_id: int) -> None:
+        snap = Q.stamp_snapshot_date(latest_quotes.withColumn("name", F.lit(None).cast("string")))
+        snap = snap.persist(StorageLevel.MEMORY_AND_DISK)
+        if snapshot_is_new(state, snap):
+            latest = latest_after_history(state, snap, fund_universe, profiles)
+        else:
+            res = intraday_run(index_series, asset_series, fund_universe, profiles, snap, stamped=True)
+            latest = latest_exposure_of(res.performance)
         latest.select(
             "market", "profile", "trade_date", "exposure", exposure_text(F.col("exposure")).alias("exposure_text")
         ).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        snap.unpersist()
 
     writer = (
         latest_quote_state(quotes)
@@ -65,7 +94,7 @@ def stream_live_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         quotes,
         B.index_series(t.index_bars, t.markets),
-        B.asset_series(t.asset_bars),
+        B.asset_series(t.asset_bars, distinct=False),
         t.fund_universe,
         t.risk_profiles,
         f"{folder}/out",

@@ -101,3 +101,62 @@ def test_exposure_never_below_floor_times_ratio(spark, sf001):
     rows = daily.profile_exposure(spark, sf001).groupBy("profile").agg(F.min("held").alias("h")).collect()
     for r in rows:
         assert r.h >= 0.0 and not math.isnan(r.h)
+
+
+def test_live_exposure_equals_intraday_latest(spark, sf001):
+    from glidepath.plans.daily import latest_exposure_of
+    from glidepath.streaming.live import stream_live_exposure
+
+    got = stream_live_exposure(spark, sf001).toPandas()
+    want = latest_exposure_of(intraday.intraday_allocation(spark, sf001)).toPandas()
+    assert_same(got, want, ["market", "profile", "trade_date", "exposure"])
+
+
+def test_positions_after_history_equal_full_run(spark, odd):
+    from glidepath.operators.allocation import POSITION_COLUMNS
+    from glidepath.plans import incremental as I
+
+    t = load_raw(spark, odd)
+    st = I.history_state(B.index_series(t.index_bars, t.markets), B.asset_series(t.asset_bars, False), t.fund_universe)
+    as_of = dt.datetime(2025, 1, 9, 10, 15)
+    snap = Q.latest_snapshot(t.index_ticks, t.asset_ticks, t.markets, t.fund_universe, as_of)
+    assert I.snapshot_is_new(st, snap)
+    fast = I.positions_after_history(st, snap, t.fund_universe, t.risk_profiles).select(*POSITION_COLUMNS)
+    full = intraday.intraday_positions(spark, odd, as_of).join(
+        fast.select("market", "trade_date").distinct(), ["market", "trade_date"], "left_semi"
+    )
+    assert_same(fast.toPandas(), full.toPandas(), POSITION_COLUMNS)
+
+
+def test_cutoff_stream_equals_per_day_batch(spark):
+    """Each quote day alone: ticks on that day before 11:32, arrived by 11:42, through the batch path."""
+    from glidepath.operators.publish import SINK_KEY, sink_rows, unpublished_rows
+    from glidepath.plans.intraday import intraday_run
+    from glidepath.streaming.cutoff import stream_cutoff_publish
+    import os
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    got = stream_cutoff_publish(spark, data_dir).toPandas()
+    t = load_raw(spark, data_dir)
+    ts = F.try_to_timestamp(F.substring("rms_dtm", 1, 14), F.lit("yyyyMMddHHmmss"))
+
+    def on_day(ticks, day):
+        start = dt.datetime.combine(day, dt.time(0, 0))
+        cut = dt.datetime.combine(day, dt.time(11, 32))
+        late = cut + dt.timedelta(minutes=10)
+        return ticks.where((ts >= F.lit(start)) & (ts < F.lit(cut)) & (F.col("recv_ts") <= F.lit(late)))
+
+    days = sorted(r[0] for r in t.index_ticks.select(F.to_date(ts)).union(t.asset_ticks.select(F.to_date(ts))).distinct().collect() if r[0])
+    idx, funds = B.index_series(t.index_bars, t.markets), B.asset_series(t.asset_bars, False)
+    parts = []
+    for day in days:
+        snap = Q.latest_snapshot(on_day(t.index_ticks, day), on_day(t.asset_ticks, day), t.markets, t.fund_universe)
+        pos = intraday_run(idx, funds, t.fund_universe, t.risk_profiles, snap, stamped=True).positions
+        parts.append(sink_rows(pos.where(F.col("trade_date") == F.lit(day))))
+    want = parts[0]
+    for p in parts[1:]:
+        want = want.unionByName(p)
+    want = unpublished_rows(want, t.model_portfolio).toPandas()
+    assert len(got) > 0
+    assert_same(got, want, ["dt", "mp_type", "code", "kn", "rtn_d", "wei_d"])
+    assert not got.duplicated(SINK_KEY).any()
