@@ -63,3 +63,30 @@ def newest_batch(spark: SparkSession, out: str) -> str | None:
     )
     done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out}/{n}/_SUCCESS"))]
     return f"{out}/{done[-1]}" if done else None
+
+
+class BatchOutputs:
+    """Per-micro-batch output folders under ``out``; keeps only the newest few of this run.
+
+    A replayed batch overwrites its own folder. Folders this object wrote
+    earlier in the same run are deleted once ``keep`` newer ones exist, so a
+    stream running all day does not accumulate a folder per round; folders of
+    other runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, keep: int = 3):
+        self.spark, self.out, self.keep = spark, out, keep
+        self.written: list[str] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        path = batch_folder(self.out, batch_id)
+        df.write.mode("overwrite").parquet(path)
+        if path not in self.written:
+            self.written.append(path)
+        while len(self.written) > self.keep:
+            self._delete(self.written.pop(0))
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)

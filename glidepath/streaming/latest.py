@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glidepath.session import run_folder
 from glidepath.sources.tables import load_raw
-from glidepath.streaming.feeds import batch_folder, newest_batch, quote_stream
+from glidepath.streaming.feeds import BatchOutputs, newest_batch, quote_stream
 
 LATEST_COLUMNS = ["market", "feed", "code", "quote_ts", "seq", "close"]
 
@@ -38,8 +38,10 @@ def run_latest_quotes(
     folder, so restarts neither lose nor double quotes.
     """
 
+    outputs = BatchOutputs(spark, out)
+
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        outputs.write(df, batch_id)
 
     writer = (
         latest_quote_state(quotes)

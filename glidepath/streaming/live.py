@@ -21,7 +21,7 @@ from glidepath.sources import quotes as Q
 from glidepath.session import run_folder
 from glidepath.sources import bars as B
 from glidepath.sources.tables import load_raw
-from glidepath.streaming.feeds import batch_folder, newest_batch, quote_stream
+from glidepath.streaming.feeds import BatchOutputs, newest_batch, quote_stream
 from glidepath.streaming.latest import latest_quote_state
 
 
@@ -61,6 +61,7 @@ def run_live_exposure(
     index_series = index_series.persist(StorageLevel.MEMORY_AND_DISK)
     asset_series = asset_series.persist(StorageLevel.MEMORY_AND_DISK)
     state = history_state(index_series, asset_series, fund_universe)
+    outputs = BatchOutputs(spark, out)
 
     def sink(latest_quotes: DataFrame, batch_id: int) -> None:
         snap = Q.stamp_snapshot_date(latest_quotes.withColumn("name", F.lit(None).cast("string")))
@@ -70,9 +71,12 @@ def run_live_exposure(
         else:
             res = intraday_run(index_series, asset_series, fund_universe, profiles, snap, stamped=True)
             latest = latest_exposure_of(res.performance)
-        latest.select(
-            "market", "profile", "trade_date", "exposure", exposure_text(F.col("exposure")).alias("exposure_text")
-        ).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        outputs.write(
+            latest.select(
+                "market", "profile", "trade_date", "exposure", exposure_text(F.col("exposure")).alias("exposure_text")
+            ),
+            batch_id,
+        )
         snap.unpersist()
 
     writer = (
