@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from glidepath.operators.allocation import sleeve_weight
 from glidepath.operators.calendar import attach_universe, universe_dim
 from glidepath.functions.strategy import d1_score, held_weight, rebalance_signal, target_weight, trailing_strike
+from glidepath.operators.series import filled_close, ordered
 from glidepath.operators.signals import expand_profiles, extend_signals, index_signals, profile_exposure
 from glidepath.params import DEFAULT_PARAMS, StrategyParams
 from glidepath.session import run_folder
@@ -58,6 +59,12 @@ class HistoryState:
     fund_last   per configured fund: its last bar date and last usable close
     market_end  per market: the last fund-calendar date and the held weight then
     end_date    the newest date of any stored index or fund row
+    index_rows  every stored index row with the state a later date needs from
+                it: its close, seed and benchmark growth, the filled close and
+                the high and count of usable closes over ``window - 1`` rows
+                ending at it (persisted on first use)
+    fund_rows   every stored configured-fund row with its close and the filled
+                close up to it (persisted on first use)
     """
 
     index_state: DataFrame
@@ -65,6 +72,8 @@ class HistoryState:
     market_end: DataFrame
     end_date: dt.date | None
     params: StrategyParams
+    index_rows: DataFrame
+    fund_rows: DataFrame
 
 
 def history_state(
@@ -88,9 +97,9 @@ def history_state(
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    fund_bars = attach_universe(asset_series, fund_universe).select("market", "code", "trade_date", "close")
     fund_last = (
-        attach_universe(asset_series, fund_universe)
-        .groupBy("market", "code")
+        fund_bars.groupBy("market", "code")
         .agg(
             F.max("trade_date").alias("last_date"),
             F.max_by("close", F.when(c("close").isNotNull(), c("trade_date"))).alias("last_close"),
@@ -104,7 +113,69 @@ def history_state(
     # One row: the newest stored date (a single value, used to pick the path).
     both = index_state.select(c("last_date").alias("d")).unionByName(fund_last.select(c("last_date").alias("d")))
     end_date = both.agg(F.max("d")).first()[0]
-    return HistoryState(index_state, fund_last, market_end, end_date, params)
+    return HistoryState(
+        index_state,
+        fund_last,
+        market_end,
+        end_date,
+        params,
+        _index_rows(signals, params).persist(StorageLevel.MEMORY_AND_DISK),
+        _fund_rows(fund_bars).persist(StorageLevel.MEMORY_AND_DISK),
+    )
+
+
+def _index_rows(signals: DataFrame, params: StrategyParams) -> DataFrame:
+    """Per stored index row, the state the next date's signal step reads from it."""
+    keys = ["market"]
+    c = F.col
+    tail_rows = params.window - 1
+    if tail_rows > 0:
+        tail = ordered(keys).rowsBetween(-(tail_rows - 1), Window.currentRow)
+        tail_max, tail_count = F.max("close").over(tail), F.count("close").over(tail)
+    else:
+        tail_max, tail_count = F.lit(None).cast("double"), F.lit(0).cast("bigint")
+    return signals.select(
+        "market",
+        "trade_date",
+        "close",
+        c("seed").alias("prev_seed"),
+        c("benchmark_growth").alias("last_growth"),
+        filled_close("close", keys).alias("last_filled"),
+        tail_max.alias("tail_max"),
+        tail_count.alias("tail_count"),
+    )
+
+
+def _fund_rows(fund_bars: DataFrame) -> DataFrame:
+    """Per stored fund row (one per market, code and date), its close and the filled close up to it."""
+    keys = ["market", "code"]
+    rows = fund_bars.dropDuplicates([*keys, "trade_date"])
+    return rows.select(*keys, "trade_date", "close", filled_close("close", keys).alias("last_close"))
+
+
+def state_before(rows: DataFrame, scenarios: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """For each scenario row, ``columns`` of the newest stored row of its series dated strictly before it.
+
+    An as-of join written as one window: stored rows and scenario rows are
+    unioned, sorted per series by date with scenario rows ahead of a stored
+    row of the same date, and each scenario row takes the last stored state
+    seen so far. The sort is per series (a daily calendar plus a few
+    scenario dates), so no task ever holds more than one series. Scenario
+    rows before any stored row get NULLs.
+    """
+    stored = rows.select(*keys, "trade_date", F.struct(*columns).alias("_state"), F.lit(1).alias("_order"))
+    asked = scenarios.withColumn("_order", F.lit(0))
+    seen = (
+        Window.partitionBy(*keys)
+        .orderBy("trade_date", "_order")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    both = asked.unionByName(stored, allowMissingColumns=True)
+    return (
+        both.withColumn("_before", F.last("_state", ignorenulls=True).over(seen))
+        .where(F.col("_order") == 0)
+        .select(*scenarios.columns, *[F.col(f"_before.{c}").alias(c) for c in columns])
+    )
 
 
 def snapshot_is_new(state: HistoryState, snapshot: DataFrame) -> bool:
@@ -123,9 +194,20 @@ def next_signals(state: HistoryState, bars: DataFrame) -> DataFrame:
     several alternative dates per market. Equal to the window chain over
     history plus the bar.
     """
-    p = state.params
+    j = bars.join(state.index_state.drop("last_date"), "market", "left")
+    return signal_step(j, state.params)
+
+
+INDEX_STATE_COLUMNS = ["prev_seed", "last_growth", "last_filled", "tail_max", "tail_count"]
+
+
+def signal_step(j: DataFrame, p: StrategyParams) -> DataFrame:
+    """The chain's step for bars that carry the state of the row before them.
+
+    ``j`` holds (market, trade_date, close) plus ``INDEX_STATE_COLUMNS``,
+    NULL where the series has no earlier row.
+    """
     c = F.col
-    j = bars.join(state.index_state, "market", "left")
     ret = F.coalesce(F.try_divide(c("close"), c("last_filled")) - F.lit(1.0), F.lit(0.0))
     full_tail = F.coalesce(c("tail_count"), F.lit(0)) == F.lit(p.window - 1)
     peak = F.when(full_tail & c("close").isNotNull(), F.greatest(c("tail_max"), c("close")))
@@ -140,7 +222,7 @@ def next_signals(state: HistoryState, bars: DataFrame) -> DataFrame:
         .withColumn("held", held_weight(c("target"), c("drifted"), c("signal")))
         .withColumn("benchmark_growth", F.coalesce(c("last_growth"), F.lit(1.0)) * (F.lit(1.0) + c("index_ret")))
     )
-    return out.drop("last_date", "prev_seed", "last_growth", "last_filled", "tail_max", "tail_count")
+    return out.drop(*INDEX_STATE_COLUMNS)
 
 
 def positions_after_history(
@@ -179,3 +261,57 @@ def positions_after_history(
         .withColumn("exposure", c("held") * c("ratio"))
         .withColumn("weight", sleeve_weight(c("exposure"), c("sleeve"), c("funds")))
     )
+
+
+def positions_on_days(
+    state: HistoryState,
+    snapshot: DataFrame,
+    fund_universe: DataFrame,
+    profiles: DataFrame,
+    by: list[str] | None = None,
+) -> DataFrame:
+    """Positions on each snapshot's own date, for dates anywhere in stored history.
+
+    Each scenario (``by``) is stored history extended by its snapshot, the
+    stored row winning where a series already has one on that date; only the
+    snapshot date is returned. Every window of the chain looks backward, so a
+    scenario's row on date D needs only the bars on D and the state of each
+    series just before D, which ``state_before`` finds for all scenarios in
+    one plan. Equal to a full backtest per scenario without running one.
+    """
+    by = list(by or [])
+    c = F.col
+    days = snapshot.select(*by, "trade_date").distinct()
+
+    def bars_on_days(stored: DataFrame, snap: DataFrame, keys: list[str]) -> DataFrame:
+        # Stored rows on a scenario date (an equi-join on the date against a
+        # few scenario dates), plus snapshot rows where storage has none.
+        kept = stored.select(*keys, "trade_date", "close").join(days, "trade_date")
+        fresh = snap.join(kept.select(*by, *keys, "trade_date"), [*by, *keys, "trade_date"], "left_anti")
+        return kept.unionByName(fresh.select(*kept.columns))
+
+    idx_snap = snapshot.where(c("feed") == "index").select(*by, "market", "trade_date", "close")
+    idx_bars = bars_on_days(state.index_rows, idx_snap, ["market"])
+    sig = signal_step(state_before(state.index_rows, idx_bars, ["market"], INDEX_STATE_COLUMNS), state.params).select(
+        *by, "market", "trade_date", "held", "benchmark_growth"
+    )
+
+    fund_snap = snapshot.where(c("feed") == "asset").select(*by, "market", "code", "trade_date", "close")
+    fund_bars = bars_on_days(state.fund_rows, fund_snap, ["market", "code"])
+    fund_dates = fund_bars.select(*by, "market", "trade_date").distinct()
+    dense = (
+        universe_dim(fund_universe)
+        .join(fund_dates, "market")
+        .join(fund_bars.withColumnRenamed("close", "_bar"), [*by, "market", "code", "trade_date"], "left")
+    )
+    funds = (
+        state_before(state.fund_rows, dense, ["market", "code"], ["last_close"])
+        .withColumn("asset_ret", F.coalesce(F.try_divide(c("_bar"), c("last_close")) - F.lit(1.0), F.lit(0.0)))
+        .withColumn("close", c("_bar"))
+        .drop("_bar", "last_close")
+    )
+    return (
+        expand_profiles(funds.join(sig, [*by, "market", "trade_date"], "left"), profiles)
+        .withColumn("exposure", c("held") * c("ratio"))
+        .withColumn("weight", sleeve_weight(c("exposure"), c("sleeve"), c("funds")))
+    )

@@ -18,7 +18,6 @@ idempotent: keys already appended are not written again.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,11 +25,9 @@ from pyspark.sql import functions as F
 
 from glidepath.operators.allocation import POSITION_COLUMNS
 from glidepath.operators.publish import sink_rows
-from glidepath.plans.backtest import run_backtest
-from glidepath.plans.incremental import HistoryState, history_state, positions_after_history
+from glidepath.plans.incremental import HistoryState, history_state, positions_after_history, positions_on_days
 from glidepath.session import run_folder
 from glidepath.sources import bars as B
-from glidepath.sources import quotes as Q
 from glidepath.sources.sink import write_table
 from glidepath.sources.tables import load_raw
 from glidepath.streaming.feeds import quote_stream
@@ -68,31 +65,25 @@ def batch_positions(
     batch: DataFrame,
     days: list[dt.date],
     state: HistoryState,
-    index_series: DataFrame,
-    asset_series: DataFrame,
     fund_universe: DataFrame,
     profiles: DataFrame,
 ) -> DataFrame:
     """Positions dated on each closed day, each computed with that day's snapshot alone.
 
-    When every day follows all stored history (the normal live case), all
-    days run as scenarios of one plan over the stored state. Otherwise each
-    day recomputes the backtest over history extended by its snapshot.
+    When every day follows all stored history (the normal live case), the
+    days run as scenarios over the per-market state at the end of history.
+    A replay of days that stored history already covers runs them as
+    scenarios over the state just before each day. Either way it is one plan
+    for the whole micro-batch, however many days it closes.
     """
     snap = batch.withColumn("name", F.lit(None).cast("string"))
     newest = F.max("quote_ts").over(Window.partitionBy("quote_day", "market", "feed"))
     snap = snap.withColumn("trade_date", F.to_date(newest))
     if state.end_date is None or min(days) > state.end_date:
         pos = positions_after_history(state, snap, fund_universe, profiles, by=["quote_day"])
-        return pos.where(F.col("trade_date") == F.col("quote_day")).select(*POSITION_COLUMNS)
-    parts = []
-    for day in days:
-        one = snap.where(F.col("quote_day") == F.lit(day)).drop("quote_day")
-        snap_idx, snap_funds = Q.snapshot_bars(one, stamped=True)
-        idx = Q.extend_with_snapshot(index_series, snap_idx, ["market"])
-        funds = Q.extend_with_snapshot(asset_series, snap_funds, ["code"])
-        parts.append(run_backtest(idx, funds, fund_universe, profiles).positions.where(F.col("trade_date") == F.lit(day)))
-    return reduce(DataFrame.unionByName, parts)
+    else:
+        pos = positions_on_days(state, snap, fund_universe, profiles, by=["quote_day"])
+    return pos.where(F.col("trade_date") == F.col("quote_day")).select(*POSITION_COLUMNS)
 
 
 def run_cutoff_publish(
@@ -124,7 +115,7 @@ def run_cutoff_publish(
         if days:
             # Each day is computed with its own snapshot; days never share a
             # key, so one insert-if-absent publish covers the whole batch.
-            rows = batch_positions(batch, days, state, index_series, asset_series, fund_universe, profiles)
+            rows = batch_positions(batch, days, state, fund_universe, profiles)
             publish_to(spark, sink_rows(rows), target_path, profiles)
             for day in days:
                 if on_batch is not None:

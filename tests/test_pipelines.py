@@ -160,3 +160,57 @@ def test_cutoff_stream_equals_per_day_batch(spark):
     assert len(got) > 0
     assert_same(got, want, ["dt", "mp_type", "code", "kn", "rtn_d", "wei_d"])
     assert not got.duplicated(SINK_KEY).any()
+
+
+def test_replayed_days_equal_full_backtest_per_day(spark, odd):
+    """Days that stored history already covers: one plan over all days = one full backtest per day."""
+    from functools import reduce
+
+    from pyspark.sql import DataFrame
+
+    from glidepath.operators.allocation import POSITION_COLUMNS
+    from glidepath.plans import incremental as I
+    from glidepath.plans.backtest import run_backtest
+    from glidepath.streaming.cutoff import batch_positions
+
+    t = load_raw(spark, odd)
+    idx, funds = B.index_series(t.index_bars, t.markets), B.asset_series(t.asset_bars, False)
+    st = I.history_state(idx, funds, t.fund_universe)
+    dates = sorted(r.trade_date for r in idx.select("trade_date").distinct().collect())
+    stored = set(dates)
+    gap = next(d for d in (dates[len(dates) // 2] + dt.timedelta(days=k) for k in range(1, 30)) if d not in stored)
+    # A warm-up day, a day in the middle, a day no series has, and the newest stored day.
+    days = sorted({dates[3], dates[len(dates) // 2], gap, dates[-1]})
+    markets = [r.market for r in t.markets.orderBy("market").collect()]
+    universe = t.fund_universe.orderBy("code").collect()
+    rows = []
+    for k, day in enumerate(days):
+        ts = dt.datetime.combine(day, dt.time(10, 0))
+        # Made-up quotes for the test: the first market has no index quote on the first day,
+        # and every other fund is quoted.
+        for m in markets:
+            if not (k == 0 and m == markets[0]):
+                rows.append((day, m, "index", m, ts, 1, 2000.0 + 10 * k))
+        for i, f in enumerate(universe):
+            if (i + k) % 2 == 0:
+                rows.append((day, f.market, "asset", f.code, ts, 2, 10.0 + i + k))
+    batch = spark.createDataFrame(
+        rows, "quote_day date, market string, feed string, code string, quote_ts timestamp, seq long, close double"
+    )
+    assert days[0] <= st.end_date
+    got = batch_positions(batch, days, st, t.fund_universe, t.risk_profiles)
+
+    parts = []
+    for day in days:
+        one = batch.where(F.col("quote_day") == F.lit(day)).withColumn("trade_date", F.lit(day))
+        snap_idx, snap_funds = Q.snapshot_bars(one, stamped=True)
+        full = run_backtest(
+            Q.extend_with_snapshot(idx, snap_idx, ["market"]),
+            Q.extend_with_snapshot(funds, snap_funds, ["code"]),
+            t.fund_universe,
+            t.risk_profiles,
+        )
+        parts.append(full.positions.where(F.col("trade_date") == F.lit(day)))
+    want = reduce(DataFrame.unionByName, parts)
+    assert {r.trade_date for r in got.select("trade_date").distinct().collect()} == set(days)
+    assert_same(got.toPandas(), want.select(*POSITION_COLUMNS).toPandas(), POSITION_COLUMNS)
