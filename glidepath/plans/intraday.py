@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glidepath.plans.backtest import BacktestResult, run_backtest
+from glidepath.plans.daily import DEFAULT_AS_OF, DEFAULT_LOOKBACK_DAYS, lookback_rows
 from glidepath.params import DEFAULT_PARAMS, StrategyParams
 from glidepath.sources import bars as B
 from glidepath.sources import quotes as Q
@@ -42,11 +43,13 @@ def intraday_run(
     return run_backtest(idx, funds, fund_universe, profiles, params)
 
 
-def _intraday(t: RawTables, as_of: dt.datetime | None) -> BacktestResult:
+def _intraday(
+    t: RawTables, as_of: dt.datetime | None, index_bars: DataFrame | None = None, asset_bars: DataFrame | None = None
+) -> BacktestResult:
     snap = Q.latest_snapshot(t.index_ticks, t.asset_ticks, t.markets, t.fund_universe, as_of)
     return intraday_run(
-        B.index_series(t.index_bars, t.markets),
-        B.asset_series(t.asset_bars, distinct=False),
+        B.index_series(t.index_bars if index_bars is None else index_bars, t.markets),
+        B.asset_series(t.asset_bars if asset_bars is None else asset_bars, distinct=False),
         t.fund_universe,
         t.risk_profiles,
         snap,
@@ -64,6 +67,30 @@ def intraday_positions(spark: SparkSession, data_dir: str, as_of: dt.datetime |
     return _intraday(load_raw(spark, data_dir), as_of).positions
 
 
+def intraday_recent(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.datetime | None = None,
+    history_as_of: dt.date = DEFAULT_AS_OF,
+    days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """The default intraday run: the snapshot at ``as_of`` over the lookback history only.
+
+    Bars are cut as in ``backtest_recent`` (dated after ``history_as_of`` minus
+    ``days`` and not after ``history_as_of``), so the warm-up restarts at the
+    cut; the snapshot is then appended as in ``intraday_allocation``. The
+    cut is a range predicate on the raw date text, which reaches the scan.
+    """
+    t = load_raw(spark, data_dir)
+    res = _intraday(
+        t,
+        as_of,
+        lookback_rows(t.index_bars, history_as_of, days),
+        lookback_rows(t.asset_bars, history_as_of, days),
+    )
+    return res.performance
+
+
 def append_snapshot(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Index history plus the snapshot bar at ``as_of``, labelled by source; history wins."""
     t = load_raw(spark, data_dir)

@@ -1,8 +1,7 @@
--- History extended by the newest usable quote of each series as a provisional bar (DuckDB).
--- Shadows index_bars and asset_bars for the preludes that follow; history wins on its own dates.
-WITH raw_index_bars AS (SELECT * FROM index_bars),
-raw_asset_bars AS (SELECT * FROM asset_bars),
-qx AS (
+-- Stored bars (raw_index_bars, raw_asset_bars) extended by the newest usable quote of each series as a
+-- provisional bar (DuckDB). Shadows index_bars and asset_bars for the preludes that follow; history
+-- wins on its own dates.
+WITH qx AS (
     SELECT m.market, 'index' AS feed, m.index_code AS code,
         try_strptime(substr(t.rms_dtm, 1, 14), '%Y%m%d%H%M%S') AS quote_ts, t.seq, t.cur_p AS close
     FROM index_ticks t JOIN markets m ON m.feed_code = t.feed_code

@@ -32,6 +32,8 @@ JOBS = {
     "load_counts": publishing.load_counts,
     "intraday_allocation": intraday.intraday_allocation,
     "intraday_positions": intraday.intraday_positions,
+    "intraday_recent": intraday.intraday_recent,
+    "backtest_recent": daily.backtest_recent,
     "publish_intraday": publishing.publish_intraday,
     "stamp_snapshot_date": intraday.stamp_snapshot_date,
     "index_snapshot": intraday.index_snapshot,
