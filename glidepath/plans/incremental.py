@@ -315,3 +315,18 @@ def positions_on_days(
         .withColumn("exposure", c("held") * c("ratio"))
         .withColumn("weight", sleeve_weight(c("exposure"), c("sleeve"), c("funds")))
     )
+
+
+def snapshot_reaches_ends(state: HistoryState, snapshot: DataFrame) -> bool:
+    """True when no market's snapshot is dated before that market's last stored row.
+
+    Then a market's newest date is its snapshot date or its stored end, and
+    either value follows from the state just before it (``positions_on_days``)
+    or from storage; a snapshot dated earlier would change every later row.
+    One small aggregate over the markets.
+    """
+    ends = state.index_state.select("market", "last_date").unionByName(state.fund_last.select("market", "last_date"))
+    ends = ends.groupBy("market").agg(F.max("last_date").alias("_end"))
+    first = snapshot.groupBy("market").agg(F.min("trade_date").alias("_first"))
+    early = first.join(ends, "market").where(F.col("_first") < F.col("_end"))
+    return early.limit(1).count() == 0

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from glidepath.functions.strategy import exposure_text
 from glidepath.plans.daily import latest_exposure_of
 from glidepath.operators.signals import expand_profiles
-from glidepath.plans.incremental import HistoryState, history_state, positions_after_history, snapshot_is_new
+from glidepath.plans.incremental import (
+    HistoryState,
+    history_state,
+    positions_after_history,
+    positions_on_days,
+    snapshot_is_new,
+    snapshot_reaches_ends,
+)
 from glidepath.plans.intraday import intraday_run
 from glidepath.sources import quotes as Q
 from glidepath.session import run_folder
@@ -40,6 +47,25 @@ def latest_after_history(state: HistoryState, snap: DataFrame, fund_universe: Da
     return latest_exposure_of(fresh.unionByName(stored))
 
 
+def latest_on_days(state: HistoryState, snap: DataFrame, fund_universe: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Newest exposure per market and profile for a snapshot dated at or after each market's stored end.
+
+    The snapshot's own dates come from ``positions_on_days`` (stored rows of
+    that date win); on a date both give, that value replaces the stored one,
+    which lacks the snapshot's bars.
+    """
+    detail = positions_on_days(state, snap, fund_universe, profiles)
+    fresh = detail.groupBy("market", "profile", "trade_date").agg(F.max("exposure").alias("exposure"))
+    stored = expand_profiles(state.market_end, profiles).select(
+        "market", "profile", "trade_date", (F.col("held") * F.col("ratio")).alias("exposure")
+    )
+    both = fresh.withColumn("_fresh", F.lit(1)).unionByName(stored.withColumn("_fresh", F.lit(0)))
+    newest = F.struct("trade_date", "_fresh")
+    return both.groupBy("market", "profile").agg(
+        F.max("trade_date").alias("trade_date"), F.max_by("exposure", newest).alias("exposure")
+    )
+
+
 def run_live_exposure(
     spark: SparkSession,
     quotes: DataFrame,
@@ -56,7 +82,9 @@ def run_live_exposure(
 
     History is read once: its signals and each fund's last close are kept
     (``history_state``), so a round whose snapshot follows history touches
-    only that state and the snapshot.
+    only that state and the snapshot; one dated on a market's stored end (a
+    restart after the daily load) takes the state just before that date. Only
+    a snapshot older than stored history reruns the backtest.
     """
     index_series = index_series.persist(StorageLevel.MEMORY_AND_DISK)
     asset_series = asset_series.persist(StorageLevel.MEMORY_AND_DISK)
@@ -68,6 +96,8 @@ def run_live_exposure(
         snap = snap.persist(StorageLevel.MEMORY_AND_DISK)
         if snapshot_is_new(state, snap):
             latest = latest_after_history(state, snap, fund_universe, profiles)
+        elif snapshot_reaches_ends(state, snap):
+            latest = latest_on_days(state, snap, fund_universe, profiles)
         else:
             res = intraday_run(index_series, asset_series, fund_universe, profiles, snap, stamped=True)
             latest = latest_exposure_of(res.performance)

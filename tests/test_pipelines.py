@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from glidepath.functions.text import repair_mojibake
@@ -214,3 +216,42 @@ def test_replayed_days_equal_full_backtest_per_day(spark, odd):
     want = reduce(DataFrame.unionByName, parts)
     assert {r.trade_date for r in got.select("trade_date").distinct().collect()} == set(days)
     assert_same(got.toPandas(), want.select(*POSITION_COLUMNS).toPandas(), POSITION_COLUMNS)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_live_snapshot_on_stored_end_equals_full_run(spark, request, folder):
+    """A snapshot dated on each market's last stored date (or the day after) = the full intraday run."""
+    from glidepath.plans import incremental as I
+    from glidepath.plans.daily import latest_exposure_of
+    from glidepath.plans.intraday import intraday_run
+    from glidepath.streaming.live import latest_on_days
+
+    t = load_raw(spark, request.getfixturevalue(folder))
+    idx, funds = B.index_series(t.index_bars, t.markets), B.asset_series(t.asset_bars, False)
+    st = I.history_state(idx, funds, t.fund_universe)
+    ends = {
+        r.market: r.end
+        for r in st.index_state.select("market", "last_date")
+        .unionByName(st.fund_last.select("market", "last_date"))
+        .groupBy("market")
+        .agg(F.max("last_date").alias("end"))
+        .collect()
+    }
+    markets = sorted(ends)
+    rows = []
+    for k, m in enumerate(markets):
+        # Made-up quotes for the test: with several markets the last is a day ahead, the others
+        # are on their stored end.
+        ahead = len(markets) > 1 and k == len(markets) - 1
+        day = ends[m] + dt.timedelta(days=1 if ahead else 0)
+        rows.append((m, "index", m, day, 3000.0 + k))
+        for i, f in enumerate(t.fund_universe.where(F.col("market") == m).orderBy("code").collect()):
+            if i % 2 == 0:
+                rows.append((m, "asset", f.code, day, 20.0 + i))
+    snap = spark.createDataFrame(rows, "market string, feed string, code string, trade_date date, close double")
+    assert not I.snapshot_is_new(st, snap) and I.snapshot_reaches_ends(st, snap)
+    got = latest_on_days(st, snap, t.fund_universe, t.risk_profiles)
+    full = intraday_run(idx, funds, t.fund_universe, t.risk_profiles, snap, stamped=True)
+    want = latest_exposure_of(full.performance)
+    cols = ["market", "profile", "trade_date", "exposure"]
+    assert_same(got.select(*cols).toPandas(), want.select(*cols).toPandas(), cols)
