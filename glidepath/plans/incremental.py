@@ -76,6 +76,28 @@ class HistoryState:
     fund_rows: DataFrame
 
 
+@dataclass(frozen=True)
+class HistoryRows:
+    """Per-row history state for dated scenarios (see ``HistoryState``), left lazy.
+
+    Batch jobs that run ``positions_on_days`` once need only these plans; a
+    stream keeps them in a persisted ``HistoryState`` instead.
+    """
+
+    index_rows: DataFrame
+    fund_rows: DataFrame
+    params: StrategyParams
+
+
+def history_rows(
+    index_series: DataFrame, asset_series: DataFrame, fund_universe: DataFrame, params: StrategyParams = DEFAULT_PARAMS
+) -> HistoryRows:
+    """Per-row index and fund state of the whole history, as lazy plans."""
+    signals = index_signals(index_series, params)
+    fund_bars = attach_universe(asset_series, fund_universe).select("market", "code", "trade_date", "close")
+    return HistoryRows(_index_rows(signals, params), _fund_rows(fund_bars), params)
+
+
 def history_state(
     index_series: DataFrame, asset_series: DataFrame, fund_universe: DataFrame, params: StrategyParams = DEFAULT_PARAMS
 ) -> HistoryState:
@@ -264,7 +286,7 @@ def positions_after_history(
 
 
 def positions_on_days(
-    state: HistoryState,
+    state: HistoryState | HistoryRows,
     snapshot: DataFrame,
     fund_universe: DataFrame,
     profiles: DataFrame,

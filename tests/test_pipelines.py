@@ -255,3 +255,54 @@ def test_live_snapshot_on_stored_end_equals_full_run(spark, request, folder):
     want = latest_exposure_of(full.performance)
     cols = ["market", "profile", "trade_date", "exposure"]
     assert_same(got.select(*cols).toPandas(), want.select(*cols).toPandas(), cols)
+
+
+def test_cutoff_report_equals_intraday_runs(spark):
+    """Cut-off and close exposure per day = an intraday run on each day's own snapshot."""
+    import os
+
+    from glidepath.plans.cutoff_report import exposure_report
+    from glidepath.plans.intraday import intraday_run
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = load_raw(spark, data_dir)
+    ts = F.try_to_timestamp(F.substring("rms_dtm", 1, 14), F.lit("yyyyMMddHHmmss"))
+    tick_days = t.index_ticks.select(F.to_date(ts).alias("d")).union(t.asset_ticks.select(F.to_date(ts).alias("d")))
+    days = sorted(r.d for r in tick_days.distinct().collect() if r.d)[:3]
+    idx_ticks = t.index_ticks.where(F.to_date(ts).isin(days))
+    asset_ticks = t.asset_ticks.where(F.to_date(ts).isin(days))
+    idx, funds = B.index_series(t.index_bars, t.markets), B.asset_series(t.asset_bars, False)
+    got = exposure_report(
+        idx, funds, t.fund_universe, t.risk_profiles, Q.all_quotes(idx_ticks, asset_ticks, t.markets, t.fund_universe)
+    )
+
+    def at_cutoff(ticks, day):
+        start = dt.datetime.combine(day, dt.time(0, 0))
+        cut = dt.datetime.combine(day, dt.time(11, 32))
+        late = cut + dt.timedelta(minutes=10)
+        return ticks.where((ts >= F.lit(start)) & (ts < F.lit(cut)) & (F.col("recv_ts") <= F.lit(late)))
+
+    def whole_day(ticks, day):
+        return ticks.where(F.to_date(ts) == F.lit(day))
+
+    def exposure(pick, day, name):
+        snap = Q.latest_snapshot(pick(idx_ticks, day), pick(asset_ticks, day), t.markets, t.fund_universe)
+        perf = intraday_run(idx, funds, t.fund_universe, t.risk_profiles, snap, stamped=True).performance
+        return perf.where(F.col("trade_date") == F.lit(day)).select(
+            F.col("trade_date").alias("quote_day"), "market", "profile", F.col("exposure").alias(name)
+        )
+
+    parts = [
+        exposure(at_cutoff, d, "cutoff_exposure").join(
+            exposure(whole_day, d, "close_exposure"), ["quote_day", "market", "profile"], "full"
+        )
+        for d in days
+    ]
+    want = parts[0]
+    for p in parts[1:]:
+        want = want.unionByName(p)
+    want = want.withColumn("change", F.col("close_exposure") - F.col("cutoff_exposure"))
+    cols = ["quote_day", "market", "profile", "cutoff_exposure", "close_exposure", "change"]
+    got_rows = got.select(*cols).toPandas()
+    assert len(got_rows) > 0 and got_rows["change"].notna().any()
+    assert_same(got_rows, want.select(*cols).toPandas(), cols)
