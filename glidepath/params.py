@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 
@@ -24,3 +25,8 @@ class StrategyParams:
 
 
 DEFAULT_PARAMS = StrategyParams()
+
+# Daily publication: the model portfolio is frozen from the quotes of the day
+# before 11:32, counting quotes that arrive up to ten minutes after it.
+DEFAULT_CUTOFF = dt.timedelta(hours=11, minutes=32)
+DEFAULT_LATENESS = dt.timedelta(minutes=10)

@@ -19,13 +19,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glidepath.params import DEFAULT_CUTOFF, DEFAULT_LATENESS
 from glidepath.plans.incremental import history_rows, positions_on_days
 from glidepath.sources import bars as B
 from glidepath.sources import quotes as Q
 from glidepath.sources.tables import load_raw
 
-DEFAULT_CUTOFF = dt.timedelta(hours=11, minutes=32)
-DEFAULT_LATENESS = dt.timedelta(minutes=10)
 CUTOFF, CLOSE = "cutoff", "close"
 
 

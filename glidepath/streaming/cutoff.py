@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glidepath.operators.allocation import POSITION_COLUMNS
+from glidepath.params import DEFAULT_CUTOFF, DEFAULT_LATENESS
 from glidepath.operators.publish import sink_rows
 from glidepath.plans.incremental import HistoryState, history_state, positions_after_history, positions_on_days
 from glidepath.session import run_folder
@@ -32,8 +33,6 @@ from glidepath.sources.sink import write_table
 from glidepath.sources.tables import load_raw
 from glidepath.streaming.feeds import quote_stream
 
-DEFAULT_CUTOFF = dt.timedelta(hours=11, minutes=32)
-DEFAULT_LATENESS = dt.timedelta(minutes=10)
 
 
 def _seconds(delta: dt.timedelta) -> int:
