@@ -339,16 +339,19 @@ def positions_on_days(
     )
 
 
-def snapshot_reaches_ends(state: HistoryState, snapshot: DataFrame) -> bool:
-    """True when no market's snapshot is dated before that market's last stored row.
+def early_markets(state: HistoryState, snapshot: DataFrame) -> DataFrame:
+    """Markets whose snapshot is dated before that market's last stored row (one row each).
 
-    Then a market's newest date is its snapshot date or its stored end, and
-    either value follows from the state just before it (``positions_on_days``)
-    or from storage; a snapshot dated earlier would change every later row.
-    One small aggregate over the markets.
+    For such a market an inserted snapshot bar changes every later stored
+    row, so its newest value needs a rerun; every other market's newest value
+    follows from the state just before its snapshot or from storage.
     """
     ends = state.index_state.select("market", "last_date").unionByName(state.fund_last.select("market", "last_date"))
     ends = ends.groupBy("market").agg(F.max("last_date").alias("_end"))
     first = snapshot.groupBy("market").agg(F.min("trade_date").alias("_first"))
-    early = first.join(ends, "market").where(F.col("_first") < F.col("_end"))
-    return early.limit(1).count() == 0
+    return first.join(ends, "market").where(F.col("_first") < F.col("_end")).select("market")
+
+
+def snapshot_reaches_ends(state: HistoryState, snapshot: DataFrame) -> bool:
+    """True when no market's snapshot is dated before that market's last stored row (one small aggregate)."""
+    return early_markets(state, snapshot).limit(1).count() == 0

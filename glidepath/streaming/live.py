@@ -17,6 +17,7 @@ from glidepath.plans.daily import latest_exposure_of
 from glidepath.operators.signals import expand_profiles
 from glidepath.plans.incremental import (
     HistoryState,
+    early_markets,
     history_state,
     positions_after_history,
     positions_on_days,
@@ -66,6 +67,36 @@ def latest_on_days(state: HistoryState, snap: DataFrame, fund_universe: DataFram
     )
 
 
+def latest_with_reruns(
+    state: HistoryState,
+    snap: DataFrame,
+    index_series: DataFrame,
+    asset_series: DataFrame,
+    fund_universe: DataFrame,
+    profiles: DataFrame,
+) -> DataFrame:
+    """Newest exposure when some markets' snapshots are older than their stored end.
+
+    Markets never mix in the backtest, so only those markets rerun the
+    intraday backtest, on their own history, funds and quotes; all others
+    take ``latest_on_days``. The market lists are semi-joins against the
+    small set of early markets, not collected lists.
+    """
+    early = early_markets(state, snap)
+    rest = latest_on_days(state, snap.join(early, "market", "left_anti"), fund_universe, profiles)
+    universe = fund_universe.join(early, "market", "left_semi")
+    res = intraday_run(
+        index_series.join(early, "market", "left_semi"),
+        asset_series.join(universe.select("code"), "code", "left_semi"),
+        universe,
+        profiles,
+        snap.join(early, "market", "left_semi"),
+        stamped=True,
+    )
+    rerun = latest_exposure_of(res.performance).select(*rest.columns)
+    return rest.join(early, "market", "left_anti").unionByName(rerun)
+
+
 def run_live_exposure(
     spark: SparkSession,
     quotes: DataFrame,
@@ -84,7 +115,8 @@ def run_live_exposure(
     (``history_state``), so a round whose snapshot follows history touches
     only that state and the snapshot; one dated on a market's stored end (a
     restart after the daily load) takes the state just before that date. Only
-    a snapshot older than stored history reruns the backtest.
+    markets whose snapshot is older than their stored history rerun the
+    backtest, each on its own rows.
     """
     index_series = index_series.persist(StorageLevel.MEMORY_AND_DISK)
     asset_series = asset_series.persist(StorageLevel.MEMORY_AND_DISK)
@@ -99,8 +131,7 @@ def run_live_exposure(
         elif snapshot_reaches_ends(state, snap):
             latest = latest_on_days(state, snap, fund_universe, profiles)
         else:
-            res = intraday_run(index_series, asset_series, fund_universe, profiles, snap, stamped=True)
-            latest = latest_exposure_of(res.performance)
+            latest = latest_with_reruns(state, snap, index_series, asset_series, fund_universe, profiles)
         outputs.write(
             latest.select(
                 "market", "profile", "trade_date", "exposure", exposure_text(F.col("exposure")).alias("exposure_text")

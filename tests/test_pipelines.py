@@ -306,3 +306,36 @@ def test_cutoff_report_equals_intraday_runs(spark):
     got_rows = got.select(*cols).toPandas()
     assert len(got_rows) > 0 and got_rows["change"].notna().any()
     assert_same(got_rows, want.select(*cols).toPandas(), cols)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_live_snapshot_before_stored_end_equals_full_run(spark, request, folder):
+    """One market's snapshot older than its stored end: rerun that market only = the full intraday run."""
+    from glidepath.plans import incremental as I
+    from glidepath.plans.daily import latest_exposure_of
+    from glidepath.plans.intraday import intraday_run
+    from glidepath.streaming.live import latest_with_reruns
+
+    t = load_raw(spark, request.getfixturevalue(folder))
+    idx, funds = B.index_series(t.index_bars, t.markets), B.asset_series(t.asset_bars, False)
+    st = I.history_state(idx, funds, t.fund_universe)
+    markets = sorted(r.market for r in st.index_state.select("market").collect())
+    stored = sorted(r.trade_date for r in idx.where(F.col("market") == markets[0]).select("trade_date").collect())
+    dated = set(stored)
+    # A date the first market's index lacks, in the middle of its history.
+    early = next(d for d in (stored[len(stored) // 2] + dt.timedelta(days=k) for k in range(1, 30)) if d not in dated)
+    rows = []
+    for k, m in enumerate(markets):
+        # Made-up quotes for the test: the first market is dated mid-history, the others after it.
+        day = early if k == 0 else st.end_date + dt.timedelta(days=1)
+        rows.append((m, "index", m, day, 2500.0 + k))
+        for i, f in enumerate(t.fund_universe.where(F.col("market") == m).orderBy("code").collect()):
+            if i % 2 == 1:
+                rows.append((m, "asset", f.code, day, 15.0 + i))
+    snap = spark.createDataFrame(rows, "market string, feed string, code string, trade_date date, close double")
+    assert not I.snapshot_reaches_ends(st, snap)
+    got = latest_with_reruns(st, snap, idx, funds, t.fund_universe, t.risk_profiles)
+    full = intraday_run(idx, funds, t.fund_universe, t.risk_profiles, snap, stamped=True)
+    want = latest_exposure_of(full.performance)
+    cols = ["market", "profile", "trade_date", "exposure"]
+    assert_same(got.select(*cols).toPandas(), want.select(*cols).toPandas(), cols)
