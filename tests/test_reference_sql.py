@@ -4,6 +4,7 @@ import pytest
 
 from glidepath.plans import daily, ingest, intraday, publishing, reports
 from glidepath.plans.sql import reference_sql
+from glidepath.streaming import latest
 from tests.compare import assert_same, duck
 
 JOBS = {
@@ -57,6 +58,7 @@ JOBS = {
     "append_snapshot": intraday.append_snapshot,
     "portfolio_append": publishing.portfolio_append,
     "unpivot_positions": reports.unpivot_positions,
+    "stream_latest_quotes": latest.stream_latest_quotes,
 }
 
 SQL = reference_sql()
