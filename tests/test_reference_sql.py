@@ -4,7 +4,7 @@ import pytest
 
 from glidepath.plans import daily, ingest, intraday, publishing, reports
 from glidepath.plans.sql import reference_sql
-from glidepath.streaming import latest
+from glidepath.streaming import latest, live
 from tests.compare import assert_same, duck
 
 JOBS = {
@@ -59,6 +59,7 @@ JOBS = {
     "portfolio_append": publishing.portfolio_append,
     "unpivot_positions": reports.unpivot_positions,
     "stream_latest_quotes": latest.stream_latest_quotes,
+    "stream_live_exposure": live.stream_live_exposure,
 }
 
 SQL = reference_sql()
