@@ -8,8 +8,9 @@ provisional allocation moves by the close.
 
 Both snapshots of all days come from one aggregation over the ticks (two
 ``max_by`` picks per instrument and day, combined map-side, so a busy
-instrument never sends all its ticks to one task); both are then run as
-scenarios of a single plan over the stored history (``positions_on_days``).
+instrument never sends all its ticks to one task), written once to a run
+folder; both are then run as scenarios of a single plan over the stored
+history (``positions_on_days``).
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from glidepath.params import DEFAULT_CUTOFF, DEFAULT_LATENESS
 from glidepath.plans.incremental import history_rows, positions_on_days
 from glidepath.sources import bars as B
+from glidepath.session import run_folder
 from glidepath.sources import quotes as Q
+from glidepath.sources.sink import write_table
 from glidepath.sources.tables import load_raw
 
 CUTOFF, CLOSE = "cutoff", "close"
@@ -80,7 +83,10 @@ def exposure_report(
     the same date win), exactly as an intraday run on that day would see it.
     A side is NULL where its snapshot gives the market no row on that day.
     """
-    snaps = day_snapshots(quotes, cutoff, lateness)
+    # The snapshots are small (days x instruments) and read several times by
+    # the scenario plan; writing them once means the ticks are scanned once.
+    spark = quotes.sparkSession
+    snaps = write_table(day_snapshots(quotes, cutoff, lateness), f"{run_folder(spark, 'cutoff-report')}/snapshots")
     rows = history_rows(index_series, asset_series, fund_universe)
     by = ["quote_day", "snapshot"]
     pos = positions_on_days(rows, snaps, fund_universe, profiles, by=by).where(F.col("trade_date") == F.col("quote_day"))
