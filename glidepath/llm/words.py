@@ -70,3 +70,15 @@ def shingle_sets(texts: list[str | None], size: int = 5) -> list[np.ndarray]:
     short = range_hashes(words.hashes, words.first[:-1], words.first[1:])
     counts = np.diff(words.first)
     return [np.unique(hashes[a:b]) if b > a else short[i : i + 1] if n else hashes[:0] for i, (a, b, n) in enumerate(zip(first[:-1], first[1:], counts))]
+
+
+def rolling_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """The hashes of all runs of ``size`` values; the same as ``range_hashes`` gives."""
+    up, down = _powers(1 << max(10, int(len(values)).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)])])
+    return mix((sums[size:] - sums[:-size]) * down[: len(values) - size + 1] + np.uint64(size))
+
+
+def byte_hashes(data: np.ndarray) -> np.ndarray:
+    """A fixed random number for each byte."""
+    return _BYTE[data]
