@@ -36,7 +36,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     own, also if they repeat a doc_id. Other columns are dropped.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    return with_spans(docs, repeated_windows(docs, Tokens(length, gram, 1 << 20, _read, _parse), other_document=False)).drop("row")
+    return with_spans(docs, repeated_windows(docs, Tokens(length, gram, 1 << 18, _read, _parse), other_document=False)).drop("row")
 
 
 def _remove(batches):

@@ -34,7 +34,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -
     repeat a doc_id never count against each other. Other columns are dropped.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    return with_spans(docs, repeated_windows(docs, Tokens(length, gram, 2 << 20, _read, _parse), other_document=True)).drop("row")
+    return with_spans(docs, repeated_windows(docs, Tokens(length, gram, 1 << 19, _read, _parse), other_document=True)).drop("row")
 
 
 def _remove(batches):

@@ -26,7 +26,7 @@ from glidepath.llm.words import mix, range_hashes, rolling_hashes
 SCREEN_BITS = 27
 # A gram is frequent from so many strings on, or from this share of all strings.
 FREQUENT, FREQUENT_SHARE = 100_000, 1e-4
-PACK_TOKENS = 1 << 20
+PACK_TOKENS = 1 << 18
 RUNS = "key long, digest long, doc_id long, row long, start int, n int, twice boolean, content binary"
 
 
@@ -68,18 +68,25 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def window_runs(hashes: np.ndarray, first: np.ndarray, window: int, gram: int):
     """Runs of neighbouring windows with the same smallest gram: key, start, number and whether the
     gram stands at more than one place, so that windows of one run may equal each other."""
-    counts = np.maximum(np.diff(first) - window + 1, 0)
-    upto = np.concatenate([[0], np.cumsum(counts)])
-    if not upto[-1]:
+    total = len(hashes) - window + 1
+    if total <= 0:
         return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2, np.zeros(0, bool))
-    at = np.repeat(first[:-1] - upto[:-1], counts) + np.arange(upto[-1])
     grams = rolling_hashes(hashes, gram)
     place = np.uint64((1 << 28) - 1)
-    smallest = _sliding_min((grams & ~place) | np.arange(len(grams), dtype=np.uint64), window - gram + 1)[at] & place
-    key = grams[smallest.astype(np.int64)]
-    new = np.concatenate([[0], np.flatnonzero((key[1:] != key[:-1]) | (at[1:] != at[:-1] + 1)) + 1])
+    smallest = _sliding_min((grams & ~place) | np.arange(len(grams), dtype=np.uint64), window - gram + 1)
+    # Only where the smallest gram changes, or a text starts or has its last window, can a run begin or end.
+    at = np.unique(np.concatenate([np.flatnonzero(smallest[1:] != smallest[:-1]) + 1, first[:-1], first[1:] - window + 1]))
+    at = at[(at >= 0) & (at < total)]
+    inside = at + window <= first[np.searchsorted(first, at, side="right")]
+    end = np.append(at[1:], total)[inside]
+    at = at[inside]
+    if not len(at):
+        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2, np.zeros(0, bool))
+    where = (smallest[at] & place).astype(np.int64)
+    key = grams[where]
+    new = np.concatenate([[0], np.flatnonzero((key[1:] != key[:-1]) | (at[1:] != end[:-1])) + 1])
     last = np.append(new[1:], len(at)) - 1
-    return key[new], at[new], last - new + 1, smallest[new] != smallest[last]
+    return key[new], at[new], end[last] - at[new], where[new] != where[last]
 
 
 def _emit(tokens: Tokens, screen: Screen | None = None, frequent: np.ndarray | None = None, with_content: bool = False):
@@ -148,7 +155,7 @@ def _settled(table: pa.Table, tokens: Tokens) -> pa.RecordBatch:
     values = np.empty(starts[-1], dtype=np.int64)
     known = np.repeat([c is not None for c in contents], sizes)
     values[known] = tokens.parse([c for c in contents if c is not None])
-    values[~known] = -2 - np.arange((~known).sum())
+    values[~known] = values[known].max(initial=-1) + 1 + np.arange((~known).sum())
     at = np.repeat(starts[:-1] - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
     owner = np.repeat(np.arange(len(n)), n)
     classes = prefix_classes(values, tokens.window)[at]

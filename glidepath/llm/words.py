@@ -23,6 +23,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def scatter(x: np.ndarray) -> np.ndarray:
+    """A lighter ``mix``, of which the high bits are good."""
+    return (x ^ (x >> np.uint64(32))) * np.uint64(0xFF51AFD7ED558CCD)
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _STEP), np.full(size, _STEP_BACK)
@@ -73,10 +78,10 @@ def shingle_sets(texts: list[str | None], size: int = 5) -> list[np.ndarray]:
 
 
 def rolling_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    """The hashes of all runs of ``size`` values; the same as ``range_hashes`` gives."""
+    """Hashes of all runs of ``size`` values; quicker than ``range_hashes``, and others than those."""
     up, down = _powers(1 << max(10, int(len(values)).bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)])])
-    return mix((sums[size:] - sums[:-size]) * down[: len(values) - size + 1] + np.uint64(size))
+    return scatter((sums[size:] - sums[:-size]) * down[: len(values) - size + 1])
 
 
 def byte_hashes(data: np.ndarray) -> np.ndarray:
