@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ def clean_price(c: Column | str) -> Column:
 
 
 def parse_trade_date(c: Column | str) -> Column:
-    """First eight characters as ``yyyyMMdd``; NULL when not a valid date."""
-    return F.try_to_date(F.substring(_col(c), 1, 8), "yyyyMMdd")
+    """Exactly eight characters as ``yyyyMMdd``; NULL when not a valid date."""
+    return F.try_to_date(F.when(F.length(_col(c)) == 8, _col(c)), "yyyyMMdd")
 
 
 def parse_quote_ts(c: Column | str) -> Column:
@@ -37,6 +39,14 @@ def parse_quote_ts(c: Column | str) -> Column:
     return F.when(F.length(text) == 14, F.try_to_timestamp(text, F.lit("yyyyMMddHHmmss")))
 
 
+def wall_clock(time: dt.datetime) -> Column:
+    """A clock time as a timestamp of the session's zone, like the quote times it is compared with.
+
+    Passed as text: a datetime literal would be shifted by the zone of the machine.
+    """
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp")
+
+
 def format_dt(c: Column | str) -> Column:
     """The publication date key: a date rendered as ``yyyyMMdd``."""
     return F.date_format(_col(c), "yyyyMMdd")

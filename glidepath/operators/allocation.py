@@ -18,25 +18,6 @@ def sleeve_weight(exposure, sleeve, funds):
     return F.when(sleeve == F.lit(EQUITY), exposure / funds).otherwise((F.lit(1.0) - exposure) / funds)
 
 
-def positions(fund_rows: DataFrame, exposures: DataFrame) -> DataFrame:
-    """Return and weight of every configured fund per market, profile and date.
-
-    ``fund_rows``: (market, trade_date, code, name, sleeve, funds, asset_ret).
-    ``exposures``: (market, profile, trade_date, exposure) on fund-calendar
-    dates, exposure NULL where the index has no row.
-    """
-    return fund_rows.join(exposures, ["market", "trade_date"]).select(
-        "market",
-        "profile",
-        "trade_date",
-        "code",
-        "name",
-        "sleeve",
-        "asset_ret",
-        sleeve_weight(F.col("exposure"), F.col("sleeve"), F.col("funds")).alias("weight"),
-    )
-
-
 def sleeve_returns(pos: DataFrame) -> DataFrame:
     """sum(weight x asset_ret) per market, profile, date and sleeve; 0 when all terms are NULL."""
     return pos.groupBy("market", "profile", "trade_date", "sleeve").agg(
@@ -44,16 +25,16 @@ def sleeve_returns(pos: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_returns(pos: DataFrame) -> DataFrame:
-    """Equity sleeve return + bond sleeve return per market, profile and date.
+def portfolio_return():
+    """Equity sleeve return + bond sleeve return, as one aggregate over a date's funds.
 
     Sleeves are summed first and then added, the same association as the
-    definition, in one aggregation (conditional sums) rather than two.
+    definition; a sleeve without any term counts as 0.
     """
     term = F.col("weight") * F.col("asset_ret")
     eq = F.coalesce(F.sum(F.when(F.col("sleeve") == EQUITY, term)), F.lit(0.0))
     bd = F.coalesce(F.sum(F.when(F.col("sleeve") != EQUITY, term)), F.lit(0.0))
-    return pos.groupBy("market", "profile", "trade_date").agg((eq + bd).alias("portfolio_ret"))
+    return eq + bd
 
 
 def performance(daily: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def publish(candidates: DataFrame, target: DataFrame, target_path: str, stage_pa
     then holds, so keys are never written twice.
     """
     new = unpublished_rows(candidates.select(*SINK_COLUMNS), target)
-    new = new.dropDuplicates(SINK_KEY)
+    new = first_per_key(new.withColumn("_order", F.struct("kn", "rtn_d", "wei_d")), "_order").select(*SINK_COLUMNS)
     staged = write_table(new, stage_path)
     append_table(staged, target_path)
     return PublishResult(staged, load_counts(staged, profiles))

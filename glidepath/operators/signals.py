@@ -85,32 +85,15 @@ def index_signals(series: DataFrame, params: StrategyParams = DEFAULT_PARAMS, ke
     return out.select(*cols, c("_seed").alias("seed"))
 
 
-MAX_PROFILES = 1000
-
-
-def expand_profiles(df: DataFrame, profiles: DataFrame, max_profiles: int = MAX_PROFILES) -> DataFrame:
+def expand_profiles(df: DataFrame, profiles: DataFrame) -> DataFrame:
     """Repeat every row once per risk profile (adds ``profile`` and ``ratio``).
 
-    Risk profiles are a small configured dimension (three rows). Its size is
-    checked, then it is inlined as a literal array of (profile, ratio)
-    structs: each input row yields exactly |profiles| rows inside the same
-    code-generated stage, with no join. A profile table beyond the bound is
-    a configuration error and is rejected rather than silently planned.
+    The profile table is gathered into one array by a scalar subquery when the
+    plan runs, and each input row unfolds it in place: no join, no limit on the
+    number of profiles and nothing sent through the driver program.
     """
-    rows = profiles.select("profile", "ratio").limit(max_profiles + 1).collect()
-    if len(rows) > max_profiles:
-        raise ValueError(f"more than {max_profiles} risk profiles; the profile table is expected to be small")
-    cells = F.array(
-        *[
-            F.struct(F.lit(r["profile"]).cast("string").alias("profile"), F.lit(r["ratio"]).cast("double").alias("ratio"))
-            for r in rows
-        ]
-    )
-    if not rows:
-        return df.select("*", F.lit(None).cast("string").alias("profile"), F.lit(None).cast("double").alias("ratio")).where(
-            F.lit(False)
-        )
-    return df.select("*", F.inline(cells))
+    cell = F.struct(F.col("profile").cast("string").alias("profile"), F.col("ratio").cast("double").alias("ratio"))
+    return df.select("*", F.inline(profiles.agg(F.collect_list(cell)).scalar()))
 
 
 def profile_exposure(signals: DataFrame, profiles: DataFrame) -> DataFrame:

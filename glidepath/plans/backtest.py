@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.operators.allocation import (
-    EQUITY,
     PERFORMANCE_COLUMNS,
     POSITION_COLUMNS,
     performance,
+    portfolio_return,
     sleeve_weight,
 )
 from glidepath.operators.calendar import attach_universe, calendar_cells, densify, own_returns, universe_dim
@@ -72,12 +72,9 @@ def performance_of(detail: DataFrame) -> DataFrame:
     The aggregation keys contain the (market, trade_date) partitioning of the
     detail rows, so it needs no further shuffle.
     """
-    term = F.col("weight") * F.col("asset_ret")
-    eq = F.coalesce(F.sum(F.when(F.col("sleeve") == EQUITY, term)), F.lit(0.0))
-    bd = F.coalesce(F.sum(F.when(F.col("sleeve") != EQUITY, term)), F.lit(0.0))
     daily = detail.groupBy("market", "profile", "trade_date").agg(
         F.max("exposure").alias("exposure"),
-        (eq + bd).alias("portfolio_ret"),
+        portfolio_return().alias("portfolio_ret"),
         F.max("benchmark_growth").alias("benchmark_growth"),
     )
     return performance(daily).select(*PERFORMANCE_COLUMNS)

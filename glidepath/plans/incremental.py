@@ -75,6 +75,10 @@ class HistoryState:
     index_rows: DataFrame
     fund_rows: DataFrame
 
+    def frames(self) -> list[DataFrame]:
+        """The cached tables, to be released when a stream ends."""
+        return [v for v in vars(self).values() if isinstance(v, DataFrame)]
+
 
 @dataclass(frozen=True)
 class HistoryRows:

@@ -34,11 +34,7 @@ def ingest_asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_raw(spark, data_dir)
     folder = run_folder(spark, "ingest_asset_history")
     out = write_table(B.ingest_asset_history(t.asset_bars, t.asset_names, t.fund_universe), f"{folder}/asset_prices")
-    masters = t.asset_names.select("code").distinct()
-    write_table(
-        t.asset_bars.dropDuplicates(["code", "td"]).join(masters, "code", "left_anti").withColumn("reason", F.lit("no_master")),
-        f"{folder}/asset_bar_quarantine",
-    )
+    write_table(B.quarantine_asset_bars(t.asset_bars, t.asset_names), f"{folder}/asset_bar_quarantine")
     names = t.asset_names.select("code", "kn", repair_mojibake(F.col("kn")).alias("_rep"))
     write_table(
         names.where(~F.col("_rep.ok")).select("code", "kn", F.lit("undecodable_name").alias("reason")),

@@ -1,8 +1,9 @@
 """Publishing jobs: backtest and intraday rows into the model-portfolio table.
 
-The job functions copy the given model-portfolio table into a fresh run
-folder under the checkpoint root and publish into that copy, so the input
-folder is never written. ``publish_to`` publishes into any table path.
+The publishing jobs write into ``target_path``, a table the caller keeps; a
+rerun there inserts nothing. Without one they publish into a fresh copy of the
+given model-portfolio table, so the input folder is never written. Every load
+adds its inserted rows per profile to ``<target>_counts``.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ def publish_to(spark: SparkSession, candidates: DataFrame, target_path: str, pro
     """Insert-if-absent ``candidates`` (sink rows) into the table at ``target_path``."""
     target = read_or_empty(spark, target_path, U.SINK_SCHEMA)
     stage = run_folder(spark, "publish-stage")
-    return U.publish(candidates, target, target_path, stage, profiles)
+    res = U.publish(candidates, target, target_path, stage, profiles)
+    append_table(res.counts.withColumn("load", F.lit(stage.rsplit("/", 1)[-1])), f"{target_path}_counts")
+    return res
 
 
 def _target_copy(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
@@ -34,10 +37,10 @@ def _target_copy(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str
     return folder, target
 
 
-def publish_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_portfolio(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
     """Insert-if-absent load of all backtest positions; returns the inserted rows."""
     t = load_raw(spark, data_dir)
-    _, target = _target_copy(spark, data_dir, "publish_portfolio")
+    target = target_path or _target_copy(spark, data_dir, "publish_portfolio")[1]
     res = publish_to(spark, U.sink_rows(_backtest(spark, data_dir).positions), target, t.risk_profiles)
     return res.inserted
 
@@ -45,14 +48,16 @@ def publish_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the backtest publication inserts per profile, zero included."""
     t = load_raw(spark, data_dir)
-    _, target = _target_copy(spark, data_dir, "load_counts")
-    return publish_to(spark, U.sink_rows(_backtest(spark, data_dir).positions), target, t.risk_profiles).counts
+    rows = U.sink_rows(_backtest(spark, data_dir).positions).select(*U.SINK_KEY).distinct()
+    return U.load_counts(U.unpublished_rows(rows, t.model_portfolio), t.risk_profiles)
 
 
-def publish_intraday(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def publish_intraday(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, target_path: str | None = None
+) -> DataFrame:
     """One intraday run published insert-if-absent; returns the inserted rows."""
     t = load_raw(spark, data_dir)
-    _, target = _target_copy(spark, data_dir, "publish_intraday")
+    target = target_path or _target_copy(spark, data_dir, "publish_intraday")[1]
     res = publish_to(spark, U.sink_rows(_intraday(t, as_of).positions), target, t.risk_profiles)
     return res.inserted
 

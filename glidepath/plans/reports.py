@@ -16,13 +16,13 @@ def price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_raw(spark, data_dir)
     fund_bars = C.attach_universe(B.asset_series(t.asset_bars), t.fund_universe)
     dense = C.align_calendar(fund_bars.select("market", "code", "trade_date", "close"), C.universe_dim(t.fund_universe))
-    return W.price_matrix(dense, W.universe_slots(t.fund_universe))
+    return W.price_matrix(dense, t.fund_universe)
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_raw(spark, data_dir)
     res = _backtest(spark, data_dir)
-    return W.wide_report(res.detail, res.performance, W.universe_slots(t.fund_universe))
+    return W.wide_report(res.detail, t.fund_universe)
 
 
 def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +31,4 @@ def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_raw(spark, data_dir)
-    return W.unpivot_positions(_wide(spark, data_dir), W.universe_slots(t.fund_universe))
+    return W.unpivot_positions(_wide(spark, data_dir), t.fund_universe)

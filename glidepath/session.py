@@ -69,11 +69,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so local helpers can test for existence."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence test through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -87,7 +82,6 @@ __all__ = [
     "build_session",
     "checkpoint_root",
     "enable_charsets",
-    "local_path",
     "path_exists",
     "run_folder",
 ]

@@ -204,14 +204,26 @@ def bar_rejects(index_bars: DataFrame, asset_bars: DataFrame, index_names: DataF
 
 
 def quarantine_index_bars(index_bars: DataFrame, index_names: DataFrame, markets: DataFrame) -> DataFrame:
-    """Index bars the ingest cannot use, with a reason: no master or market row, missing close."""
+    """Index bars the ingest cannot use, with a reason: bad date, no master or market row, missing close."""
     names = index_names.select(F.col("scode").alias("_n")).distinct()
     mk = markets.select(F.col("index_code").alias("_m")).distinct()
-    bars = index_bars.dropDuplicates(["scode", "td"])
+    bars = index_bars
     with_dims = bars.join(names, bars.scode == names._n, "left").join(mk, bars.scode == mk._m, "left")
     reason = (
-        F.when(F.col("_n").isNull(), F.lit("no_master"))
+        F.when(parse_trade_date("td").isNull(), F.lit("bad_date"))
+        .when(F.col("_n").isNull(), F.lit("no_master"))
         .when(F.col("_m").isNull(), F.lit("no_market"))
         .when(clean_price("close_p").isNull(), F.lit("missing_close"))
     )
-    return with_dims.select("td", "scode", "close_p", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return with_dims.select("td", "scode", "close_p", reason.alias("reason")).where(F.col("reason").isNotNull()).dropDuplicates(["scode", "td"])
+
+
+def quarantine_asset_bars(asset_bars: DataFrame, asset_names: DataFrame) -> DataFrame:
+    """Fund bars the ingest cannot use, with a reason: bad date or no master row.
+
+    The reason depends on the row alone, so only the few rejects are de-duplicated.
+    """
+    masters = asset_names.select("code", F.lit(True).alias("_has")).distinct()
+    reason = F.when(parse_trade_date("td").isNull(), F.lit("bad_date")).when(F.col("_has").isNull(), F.lit("no_master"))
+    rejects = asset_bars.join(masters, "code", "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return rejects.drop("_has").dropDuplicates(["code", "td"])

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glidepath.functions.prices import clean_price, parse_quote_ts
+from glidepath.functions.prices import clean_price, parse_quote_ts, wall_clock
 
 QUOTE_COLUMNS = ["market", "feed", "code", "quote_ts", "seq", "name", "open", "high", "low", "close", "recv_ts"]
 
@@ -75,7 +75,7 @@ def latest_quotes(quotes: DataFrame, as_of: dt.datetime | None = None) -> DataFr
     depends only on the quote's own time and sequence, not on arrival.
     """
     if as_of is not None:
-        quotes = quotes.where(F.col("quote_ts") <= F.lit(as_of))
+        quotes = quotes.where(F.col("quote_ts") <= wall_clock(as_of))
     cols = [c for c in quotes.columns if c not in ("market", "feed", "code")]
     best = F.max_by(F.struct(*cols), F.struct("quote_ts", "seq")).alias("_q")
     return quotes.groupBy("market", "feed", "code").agg(best).select("market", "feed", "code", "_q.*")
@@ -130,7 +130,7 @@ def latest_index_quotes(index_ticks: DataFrame, markets: DataFrame, as_of: dt.da
         "feed_code", parse_quote_ts("rms_dtm").alias("quote_ts"), "seq", clean_price("cur_p").alias("close")
     ).where(F.col("quote_ts").isNotNull() & F.col("close").isNotNull())
     if as_of is not None:
-        q = q.where(F.col("quote_ts") <= F.lit(as_of))
+        q = q.where(F.col("quote_ts") <= wall_clock(as_of))
     best = q.groupBy("feed_code").agg(_best(["quote_ts", "seq", "close"])).select("feed_code", "_q.*")
     dim = markets.select("market", F.col("index_code").alias("code"), "feed_code")
     return best.join(dim, "feed_code").select(
@@ -159,7 +159,7 @@ def latest_fund_quotes(asset_ticks: DataFrame, fund_universe: DataFrame, as_of:
         clean_price("cur_p").alias("close"),
     ).where(F.col("quote_ts").isNotNull() & F.col("close").isNotNull())
     if as_of is not None:
-        q = q.where(F.col("quote_ts") <= F.lit(as_of))
+        q = q.where(F.col("quote_ts") <= wall_clock(as_of))
     best = q.groupBy("isin").agg(_best(["quote_ts", "seq", "open", "high", "low", "close"])).select("isin", "_q.*")
     dim = fund_universe.select("isin", "market", "code", F.col("label").alias("name"))
     return best.join(dim, "isin").select(
@@ -189,6 +189,13 @@ def snapshot_bars(quotes: DataFrame, as_of: dt.datetime | None = None, stamped:
 
 
 def extend_with_snapshot(history: DataFrame, snap: DataFrame, keys: list[str]) -> DataFrame:
-    """History plus snapshot rows whose (keys, trade_date) history lacks: history wins."""
-    fresh = snap.join(history.select(*keys, "trade_date"), [*keys, "trade_date"], "left_anti")
-    return history.unionByName(fresh.select(*history.columns))
+    """History plus snapshot rows whose (keys, trade_date) history lacks: history wins.
+
+    Both are united and reduced to one row per key and date, the stored one if there is one. Rows are
+    dealt by ``keys`` alone, which is also what the series windows that follow need.
+    """
+    rest = [c for c in history.columns if c not in (*keys, "trade_date")]
+    both = history.withColumn("_late", F.lit(0)).unionByName(snap.select(*history.columns).withColumn("_late", F.lit(1)))
+    best = F.min_by(F.struct(*rest), "_late").alias("_r")
+    kept = both.repartition(*keys).groupBy(*keys, "trade_date").agg(best)
+    return kept.select(*[F.col(f"_r.{c}").alias(c) if c in rest else F.col(c) for c in history.columns])

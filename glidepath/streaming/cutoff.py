@@ -31,7 +31,7 @@ from glidepath.session import run_folder
 from glidepath.sources import bars as B
 from glidepath.sources.sink import write_table
 from glidepath.sources.tables import load_raw
-from glidepath.streaming.feeds import quote_stream
+from glidepath.streaming.feeds import finish, quote_stream
 
 
 def _seconds(delta: dt.timedelta) -> int:
@@ -41,18 +41,16 @@ def _seconds(delta: dt.timedelta) -> int:
 def cutoff_snapshots(quotes: DataFrame, cutoff: dt.timedelta = DEFAULT_CUTOFF, lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Streaming per-day snapshots, emitted once each day's deadline has passed (append mode)."""
     deadline = _seconds(cutoff + lateness)
-    arrival = F.col("recv_ts") - F.expr("INTERVAL 1 MICROSECOND")
     day_of_arrival = F.date_add(F.to_date(F.col("_arrival") - F.make_interval(secs=F.lit(deadline))), 1)
     tod = F.unix_seconds(F.col("quote_ts")) - F.unix_seconds(F.date_trunc("day", F.col("quote_ts")).cast("timestamp"))
     qualifies = (F.to_date("quote_ts") == day_of_arrival) & (tod < F.lit(_seconds(cutoff)))
     # Every usable quote passes the watermark, so arrivals after the cut-off
-    # close the day; only qualifying quotes compete for the snapshot (the
+    # close the day (each feed has its own watermark); only qualifying quotes compete for the snapshot (the
     # ordering is NULL for the others, which max_by skips).
-    stamped = quotes.withColumn("_arrival", arrival).withWatermark("_arrival", "0 seconds")
     best = F.max_by(F.struct("quote_ts", "seq", "close"), F.when(qualifies, F.struct("quote_ts", "seq"))).alias("_q")
     win = F.window("_arrival", "1 day", startTime=f"{deadline} seconds")
     return (
-        stamped.groupBy(win.alias("w"), "market", "feed", "code")
+        quotes.groupBy(win.alias("w"), "market", "feed", "code")
         .agg(best)
         .where(F.col("_q").isNotNull())
         .select(F.to_date(F.col("w.end")).alias("quote_day"), "market", "feed", "code", "_q.*")
@@ -127,7 +125,9 @@ def run_cutoff_publish(
         .foreachBatch(sink)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    query = writer.start()
+    query.kept = (index_series, asset_series, *state.frames())
+    return query
 
 
 def cutoff_job_inputs(spark: SparkSession, data_dir: str):
@@ -149,7 +149,7 @@ def stream_cutoff_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_cutoff_publish")
     target = f"{folder}/model_portfolio"
     write_table(t.model_portfolio, target)
-    quotes = quote_stream(spark, t.path("index_ticks"), t.path("asset_ticks"), t.markets, t.fund_universe)
+    quotes = quote_stream(spark, t.path("index_ticks"), t.path("asset_ticks"), t.markets, t.fund_universe, by_arrival=True)
     q = run_cutoff_publish(spark, quotes, idx, funds, t.fund_universe, t.risk_profiles, target, f"{folder}/checkpoint")
-    q.awaitTermination()
+    finish(q)
     return published_since(spark, target, t.model_portfolio)

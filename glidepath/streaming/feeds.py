@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glidepath.session import path_exists
 from glidepath.sources import quotes as Q
@@ -40,11 +41,22 @@ def quote_stream(
     markets: DataFrame,
     fund_universe: DataFrame,
     max_files_per_trigger: int | None = None,
+    by_arrival: bool = False,
 ) -> DataFrame:
-    """Usable, mapped quotes of both feeds as one stream (stream-static joins)."""
+    """Usable, mapped quotes of both feeds as one stream (stream-static joins).
+
+    With ``by_arrival`` each feed gets its own watermark on ``_arrival``. The
+    stream's event time is then that of the slower feed, so the faster one
+    never closes a day for both.
+    """
     idx = read_feed(spark, index_path, "index_ticks", max_files_per_trigger)
     ast = read_feed(spark, asset_path, "asset_ticks", max_files_per_trigger)
-    return Q.index_quotes(idx, markets).unionByName(Q.asset_quotes(ast, fund_universe))
+    feeds = [Q.index_quotes(idx, markets), Q.asset_quotes(ast, fund_universe)]
+    if by_arrival:
+        # The deadline is inclusive and windows are half-open, hence the microsecond.
+        arrival = F.col("recv_ts") - F.expr("INTERVAL 1 MICROSECOND")
+        feeds = [q.withColumn("_arrival", arrival).withWatermark("_arrival", "0 seconds") for q in feeds]
+    return feeds[0].unionByName(feeds[1])
 
 
 def batch_folder(out: str, batch_id: int) -> str:
@@ -66,15 +78,14 @@ def newest_batch(spark: SparkSession, out: str) -> str | None:
 
 
 class BatchOutputs:
-    """Per-micro-batch output folders under ``out``; keeps only the newest few of this run.
+    """Per-micro-batch output folders under ``out``; all are kept unless ``keep`` is given.
 
-    A replayed batch overwrites its own folder. Folders this object wrote
-    earlier in the same run are deleted once ``keep`` newer ones exist, so a
-    stream running all day does not accumulate a folder per round; folders of
-    other runs are never touched.
+    A replayed batch overwrites its own folder. With ``keep``, folders this
+    object wrote earlier in the same run are deleted once that many newer ones
+    exist; folders of other runs are never touched.
     """
 
-    def __init__(self, spark: SparkSession, out: str, keep: int = 3):
+    def __init__(self, spark: SparkSession, out: str, keep: int | None = None):
         self.spark, self.out, self.keep = spark, out, keep
         self.written: list[str] = []
 
@@ -83,10 +94,19 @@ class BatchOutputs:
         df.write.mode("overwrite").parquet(path)
         if path not in self.written:
             self.written.append(path)
-        while len(self.written) > self.keep:
+        while self.keep is not None and len(self.written) > self.keep:
             self._delete(self.written.pop(0))
 
     def _delete(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+def finish(query, *kept: DataFrame) -> None:
+    """Wait for a stream to end and release the frames that were cached for it."""
+    try:
+        query.awaitTermination()
+    finally:
+        for frame in (*kept, *getattr(query, "kept", ())):
+            frame.unpersist()

@@ -29,7 +29,7 @@ from glidepath.sources import quotes as Q
 from glidepath.session import run_folder
 from glidepath.sources import bars as B
 from glidepath.sources.tables import load_raw
-from glidepath.streaming.feeds import BatchOutputs, newest_batch, quote_stream
+from glidepath.streaming.feeds import BatchOutputs, finish, newest_batch, quote_stream
 from glidepath.streaming.latest import latest_quote_state
 
 
@@ -108,6 +108,7 @@ def run_live_exposure(
     checkpoint: str,
     available_now: bool = False,
     interval: str = "5 seconds",
+    keep_rounds: int | None = None,
 ):
     """Start the live-exposure stream (a round every ``interval`` unless ``available_now``).
 
@@ -121,7 +122,7 @@ def run_live_exposure(
     index_series = index_series.persist(StorageLevel.MEMORY_AND_DISK)
     asset_series = asset_series.persist(StorageLevel.MEMORY_AND_DISK)
     state = history_state(index_series, asset_series, fund_universe)
-    outputs = BatchOutputs(spark, out)
+    outputs = BatchOutputs(spark, out, keep_rounds)
 
     def sink(latest_quotes: DataFrame, batch_id: int) -> None:
         snap = Q.stamp_snapshot_date(latest_quotes.withColumn("name", F.lit(None).cast("string")))
@@ -147,7 +148,9 @@ def run_live_exposure(
         .foreachBatch(sink)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    query = writer.start()
+    query.kept = (index_series, asset_series, *state.frames())
+    return query
 
 
 def stream_live_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,5 +169,5 @@ def stream_live_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{folder}/checkpoint",
         available_now=True,
     )
-    q.awaitTermination()
+    finish(q)
     return spark.read.parquet(newest_batch(spark, f"{folder}/out"))

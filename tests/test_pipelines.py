@@ -102,9 +102,75 @@ def test_stream_latest_quotes_equals_batch(spark, sf001):
 def test_exposure_never_below_floor_times_ratio(spark, sf001):
     rows = daily.profile_exposure(spark, sf001).groupBy("profile").agg(F.min("held").alias("h")).collect()
     for r in rows:
+        # A weight is either a target, which the first pass keeps above the band, or what drift left of one.
         assert r.h >= 0.0 and not math.isnan(r.h)
 
 
+def test_more_profiles_than_any_fixed_limit(spark):
+    from glidepath.operators.signals import expand_profiles
+
+    profiles = spark.range(1001).selectExpr("CAST(id AS STRING) AS profile", "id / 1000 AS ratio")
+    got = expand_profiles(spark.range(2).withColumnRenamed("id", "row"), profiles)
+    assert got.count() == 2002 and got.select("profile").distinct().count() == 1001
+
+
+def test_fourth_fund_of_a_sleeve_stays_in_wide_reports(spark):
+    from glidepath.operators import reports as W
+
+    funds = [("M", f"A{i}", f"fund {i}", "equity" if i < 4 else "bond") for i in range(7)]
+    universe = spark.createDataFrame(funds, "market string, code string, label string, sleeve string")
+    detail = universe.selectExpr(
+        "market", "'p' AS profile", "DATE'2024-01-02' AS trade_date", "code", "sleeve", "0.5D AS exposure",
+        "0.01D AS asset_ret", "0.1D AS weight", "1D AS benchmark_growth",
+    )
+    wide = W.wide_report(detail, universe)
+    assert "r_equity_4" in wide.columns and wide.first()["w_equity_4"] == 0.1
+    back = W.unpivot_positions(wide, universe)
+    assert sorted(r["code"] for r in back.collect()) == [f[1] for f in funds]
+
+
+def test_publishing_again_into_a_kept_table_inserts_nothing(spark, odd):
+    from glidepath.plans.publishing import publish_portfolio
+
+    target = f"{run_folder(spark, 'kept')}/model_portfolio"
+    assert publish_portfolio(spark, odd, target).count() > 0
+    assert publish_portfolio(spark, odd, target).count() == 0
+    counts = spark.read.parquet(f"{target}_counts").groupBy("load").agg(F.sum("inserted").alias("n"), F.count("*").alias("profiles"))
+    assert sorted((r["n"] > 0, r["profiles"]) for r in counts.collect()) == [(False, 3), (True, 3)]
+
+
+def test_slower_feed_keeps_days_open(spark, odd):
+    from glidepath.streaming.cutoff import cutoff_snapshots
+    from glidepath.streaming.feeds import finish, quote_stream
+
+    t, folder = load_raw(spark, odd), run_folder(spark, "feeds")
+    t.asset_ticks.coalesce(1).write.parquet(f"{folder}/asset")
+    days = sorted(r[0] for r in t.index_ticks.select(F.to_date("recv_ts")).distinct().collect())
+    for i in range(4):
+        part = days[i * len(days) // 4 : (i + 1) * len(days) // 4]
+        t.index_ticks.where(F.to_date("recv_ts").isin(part)).coalesce(1).write.mode("append").parquet(f"{folder}/index")
+
+    def snapshots(files):
+        found = []
+        quotes = quote_stream(spark, f"{folder}/index", f"{folder}/asset", t.markets, t.fund_universe, files, by_arrival=True)
+        writer = cutoff_snapshots(quotes).writeStream.outputMode("append").option("checkpointLocation", f"{folder}/{files}")
+        finish(writer.trigger(availableNow=True).foreachBatch(lambda df, _: found.extend(map(tuple, df.collect()))).start())
+        return sorted(found)
+
+    assert snapshots(1) == snapshots(None) != []
+
+
+def test_asset_bars_with_unreadable_dates_are_quarantined(spark):
+    from glidepath.sources import bars as B
+
+    bars = spark.createDataFrame(
+        [("20240102", "000001", 1.0), ("20240101xx", "000001", 1.0), ("20240102", "000002", 1.0)], "td string, code string, close_ap double"
+    )
+    names = spark.createDataFrame([("000001", "a")], "code string, kn string")
+    got = {(r["td"], r["code"], r["reason"]) for r in B.quarantine_asset_bars(bars, names).collect()}
+    assert got == {("20240101xx", "000001", "bad_date"), ("20240102", "000002", "no_master")}
+
+
 def test_live_exposure_equals_intraday_latest(spark, sf001):
     from glidepath.plans.daily import latest_exposure_of
     from glidepath.streaming.live import stream_live_exposure
