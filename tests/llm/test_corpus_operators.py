@@ -157,7 +157,9 @@ def test_secrets(spark, docs, empty):
     texts = [f"é token: '{code[:20]}' and password=short", f"x {code} AKIA{'Q7' * 8} y", "see kJ8xQz93LmW0vTr7YbNp4 there", None, "token=secret = \"abcdefghijk\""]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rng = random.Random(8)
-    made = [("".join(rng.choices(secrets.ALPHABET, k=24)), True) for _ in range(300)] + [("readConfigurationFile", False), ("internationalization", False)] * 50
+    parts = "get Set Config user Name file path Index value Type load Key Job Zone Query view Wrap Max quick Lazy Range Buffer 2 8 Pool Thread Yield Visitor".split()
+    made = [("".join(rng.choices(secrets.ALPHABET, k=24)), True) for _ in range(3000)]
+    made += [("".join(rng.choices(parts, k=6)), False) for _ in range(3000)]
     samples = secrets.labelled_tokens(table.union(docs.select("doc_id", "text"))).union(spark.createDataFrame(made, "token string, is_random boolean"))
     found = {r["doc_id"]: r for r in secrets.find_secrets(table, secrets.train(samples)).collect()}
     spans = lambda i, kind="rule_spans": [(s["kind"], texts[i][s["start"] : s["end"]]) for s in found[i][kind]]
