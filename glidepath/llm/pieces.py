@@ -22,7 +22,7 @@ from glidepath.llm.corpus import documents, slices
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 # Distinct words a task remembers before it starts its table anew; only speed depends on it.
-TABLE_WORDS = 600_000
+TABLE_WORDS = 200_000
 
 
 def _marked_words(texts: pa.Array) -> pa.Array:
@@ -109,7 +109,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches):
         table = _table(model)
-        for part in slices(batches, most=8 << 20):
+        for part in slices(batches, most=3 << 20):
             found, lengths = table.encode(part.column("text"))
             ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths], dtype=np.int32)), pa.array(found))
             yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*part.schema.names, "ids"])
