@@ -30,7 +30,10 @@ def physical(df) -> str:
 def test_plans_stay_in_the_jvm_and_partitioned(spark, sf001, job):
     plan = physical(job(spark, sf001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "SinglePartition" not in plan
+    # Only the risk-profile table, gathered into one array for the subquery, meets in one partition.
+    lines = plan.splitlines()
+    gathered = [lines[i + 1] for i, line in enumerate(lines) if "SinglePartition" in line]
+    assert all("partial_collect_list(struct(profile" in below for below in gathered)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
