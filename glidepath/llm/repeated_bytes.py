@@ -40,7 +40,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
 
 
 def _remove(batches):
-    for part in slices(batches):
+    for part in slices(batches, most=1 << 20):
         rows = []
         for doc_id, text, spans in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
             data, gone = text.encode(), merged(spans)

@@ -38,7 +38,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -
 
 
 def _remove(batches):
-    for part in slices(batches):
+    for part in slices(batches, most=1 << 20):
         rows = []
         found = Words(part.column("text").to_pylist())
         for i, (doc_id, spans) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("spans").to_pylist())):
