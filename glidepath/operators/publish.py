@@ -10,6 +10,7 @@ written (re-evaluating the anti-join after the append would give zero).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -68,8 +69,15 @@ class PublishResult:
     counts: DataFrame  # inserted rows per profile, zero included
 
 
-def publish(candidates: DataFrame, target: DataFrame, target_path: str, stage_path: str, profiles: DataFrame) -> PublishResult:
-    """Append candidates whose key ``target`` lacks to ``target_path``.
+def publish(
+    candidates: DataFrame,
+    target: DataFrame,
+    target_path: str,
+    stage_path: str,
+    profiles: DataFrame,
+    as_of: dt.date | None = None,
+) -> PublishResult:
+    """Append candidates whose key ``target`` lacks to ``target_path``, marked with ``as_of`` if given.
 
     Duplicate keys within the batch keep their first occurrence by
     (dt, mp_type, code, values) order, which is deterministic. The new rows are
@@ -79,6 +87,8 @@ def publish(candidates: DataFrame, target: DataFrame, target_path: str, stage_pa
     """
     new = unpublished_rows(candidates.select(*SINK_COLUMNS), target)
     new = first_per_key(new.withColumn("_order", F.struct("kn", "rtn_d", "wei_d")), "_order").select(*SINK_COLUMNS)
+    if as_of is not None:
+        new = new.withColumn("as_of", F.lit(as_of.isoformat()).cast("date"))
     staged = write_table(new, stage_path)
     append_table(staged, target_path)
     return PublishResult(staged, load_counts(staged, profiles))

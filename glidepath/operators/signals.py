@@ -56,33 +56,46 @@ SIGNAL_COLUMNS = [
 ]
 
 
-def index_signals(series: DataFrame, params: StrategyParams = DEFAULT_PARAMS, key: str = "market") -> DataFrame:
-    """Signal frame of every index series in ``series(key, trade_date, close)``.
-
-    ``close`` must already be cleaned (NULL for unusable prices) and the input
-    must hold one row per key and date.
-    """
-    keys = [key]
-    w = ordered(keys)
-    c = F.col
-    out = (
+def price_path(series: DataFrame, params: StrategyParams, keys: list[str]) -> DataFrame:
+    """Add what the rule reads from prices alone: return, trailing high and benchmark growth."""
+    return (
         series.withColumn("_filled", filled_close("close", keys))
         .withColumn("index_ret", simple_return("_filled", keys))
         .withColumn("peak", rolling_high("close", keys, params.window))
-        .withColumn("strike", trailing_strike(c("close"), c("peak"), params.markup))
+        .withColumn("benchmark_growth", running_product(F.lit(1.0) + F.col("index_ret"), keys))
+        .drop("_filled")
+    )
+
+
+def allocation_rule(path: DataFrame, params: StrategyParams, keys: list[str]) -> DataFrame:
+    """Add strike, d1, target, seed, drifted, signal and held weight to a price path.
+
+    ``vol``, ``markup`` and ``band`` of ``params`` may be columns of ``path``, so that one plan can
+    run several settings side by side; ``keys`` must then name them.
+    """
+    c = F.col
+    return (
+        path.withColumn("strike", trailing_strike(c("close"), c("peak"), params.markup))
         .withColumn("d1", d1_score(c("close"), c("strike"), params))
         .withColumn("target", target_weight(c("d1")))
-        .withColumn("_seed", first_pass_seed(c("target"), params.band))
+        .withColumn("seed", first_pass_seed(c("target"), params.band))
         .withColumn(
             "drifted",
-            F.coalesce(F.lag("_seed").over(w) * (F.lit(1.0) + c("index_ret")), F.lit(0.0)),
+            F.coalesce(F.lag("seed").over(ordered(keys)) * (F.lit(1.0) + c("index_ret")), F.lit(0.0)),
         )
         .withColumn("signal", rebalance_signal(c("target"), c("drifted"), params.band))
         .withColumn("held", held_weight(c("target"), c("drifted"), c("signal")))
-        .withColumn("benchmark_growth", running_product(F.lit(1.0) + c("index_ret"), keys))
     )
-    cols = [key] + SIGNAL_COLUMNS[1:]
-    return out.select(*cols, c("_seed").alias("seed"))
+
+
+def index_signals(series: DataFrame, params: StrategyParams = DEFAULT_PARAMS, key: str = "market") -> DataFrame:
+    """Signal frame of every index series in ``series(key, trade_date, close)``.
+
+    ``close`` must already be cleaned (NULL for unusable prices) and the input
+    must hold one row per key and date.
+    """
+    out = allocation_rule(price_path(series, params, [key]), params, [key])
+    return out.select(key, *SIGNAL_COLUMNS[1:], "seed")
 
 
 def expand_profiles(df: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
 
 @dataclass(frozen=True)
 class StrategyParams:
@@ -15,13 +17,15 @@ class StrategyParams:
     vol      constant annual volatility used in d1
     years    constant maturity used in d1
     band     rebalance when |target - drifted| exceeds it (strictly)
+
+    markup, vol and band may also be columns, to run several settings in one plan.
     """
 
     window: int = 250
-    markup: float = 1.2
-    vol: float = 0.15
+    markup: float | Column = 1.2
+    vol: float | Column = 0.15
     years: float = 5.0
-    band: float = 0.01
+    band: float | Column = 0.01
 
 
 DEFAULT_PARAMS = StrategyParams()

@@ -99,7 +99,7 @@ def history_rows(
     """Per-row index and fund state of the whole history, as lazy plans."""
     signals = index_signals(index_series, params)
     fund_bars = attach_universe(asset_series, fund_universe).select("market", "code", "trade_date", "close")
-    return HistoryRows(_index_rows(signals, params), _fund_rows(fund_bars), params)
+    return HistoryRows(index_rows(signals, params), _fund_rows(fund_bars), params)
 
 
 def history_state(
@@ -145,12 +145,12 @@ def history_state(
         market_end,
         end_date,
         params,
-        _index_rows(signals, params).persist(StorageLevel.MEMORY_AND_DISK),
+        index_rows(signals, params).persist(StorageLevel.MEMORY_AND_DISK),
         _fund_rows(fund_bars).persist(StorageLevel.MEMORY_AND_DISK),
     )
 
 
-def _index_rows(signals: DataFrame, params: StrategyParams) -> DataFrame:
+def index_rows(signals: DataFrame, params: StrategyParams) -> DataFrame:
     """Per stored index row, the state the next date's signal step reads from it."""
     keys = ["market"]
     c = F.col

@@ -9,24 +9,41 @@ adds its inserted rows per profile to ``<target>_counts``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glidepath.operators import publish as U
-from glidepath.plans.daily import _backtest
+from glidepath.plans.daily import DEFAULT_LOOKBACK_DAYS, _backtest
 from glidepath.plans.intraday import _intraday
 from glidepath.session import run_folder
 from glidepath.sources.sink import append_table, read_or_empty, write_table
 from glidepath.sources.tables import load_raw
 
 
-def publish_to(spark: SparkSession, candidates: DataFrame, target_path: str, profiles: DataFrame) -> U.PublishResult:
-    """Insert-if-absent ``candidates`` (sink rows) into the table at ``target_path``."""
+def publish_to(
+    spark: SparkSession,
+    candidates: DataFrame,
+    target_path: str,
+    profiles: DataFrame,
+    dates: tuple[dt.date, dt.date] | None = None,
+    as_of: dt.date | None = None,
+) -> U.PublishResult:
+    """Insert-if-absent ``candidates`` (sink rows) into the table at ``target_path``.
+
+    A caller who knows the first and last date of the candidates gives them as ``dates``; only that
+    stretch of the target is then read. ``as_of`` marks the inserted rows and their counts with the
+    run they belong to.
+    """
     target = read_or_empty(spark, target_path, U.SINK_SCHEMA)
+    if dates is not None:
+        first, last = (d.strftime("%Y%m%d") for d in dates)
+        target = target.where(F.col("dt").between(first, last))
     stage = run_folder(spark, "publish-stage")
-    res = U.publish(candidates, target, target_path, stage, profiles)
-    append_table(res.counts.withColumn("load", F.lit(stage.rsplit("/", 1)[-1])), f"{target_path}_counts")
+    res = U.publish(candidates, target, target_path, stage, profiles, as_of)
+    run = F.lit(as_of.isoformat() if as_of else None).cast("date").alias("as_of")
+    append_table(res.counts.select("*", F.lit(stage.rsplit("/", 1)[-1]).alias("load"), run), f"{target_path}_counts")
     return res
 
 
@@ -87,3 +104,35 @@ def portfolio_append(spark: SparkSession, data_dir: str, dates: int = 30) -> Dat
     batch = U.sink_rows(recent_positions(_backtest(spark, data_dir).positions, dates))
     append_table(batch, target)
     return spark.read.schema(U.SINK_SCHEMA).parquet(target)
+
+
+# The last calendar day of each month of the second half of 2024; the last run comes twice.
+DEFAULT_RUNS = (
+    dt.date(2024, 7, 31),
+    dt.date(2024, 8, 31),
+    dt.date(2024, 9, 30),
+    dt.date(2024, 10, 31),
+    dt.date(2024, 11, 30),
+    dt.date(2024, 12, 31),
+    dt.date(2024, 12, 31),
+)
+
+
+def scheduled_publishing(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[dt.date] = DEFAULT_RUNS,
+    days: int = DEFAULT_LOOKBACK_DAYS,
+    target_path: str | None = None,
+) -> DataFrame:
+    """The recurring production run: each as-of date publishes its lookback backtest into one table.
+
+    A row keeps the values of the run that inserted it (``as_of``; NULL for rows held before). The
+    inserted rows of every run and profile are in ``<target>_counts``. Returns the whole target.
+    """
+    t = load_raw(spark, data_dir)
+    target = target_path or _target_copy(spark, data_dir, "scheduled_publishing")[1]
+    for as_of in runs:
+        rows = U.sink_rows(_backtest(spark, data_dir, as_of=as_of, days=days).positions)
+        publish_to(spark, rows, target, t.risk_profiles, (as_of - dt.timedelta(days=days), as_of), as_of)
+    return spark.read.schema(f"{U.SINK_SCHEMA}, as_of date").parquet(target)

@@ -112,7 +112,7 @@ def run_cutoff_publish(
             # Each day is computed with its own snapshot; days never share a
             # key, so one insert-if-absent publish covers the whole batch.
             rows = batch_positions(batch, days, state, fund_universe, profiles)
-            publish_to(spark, sink_rows(rows), target_path, profiles)
+            publish_to(spark, sink_rows(rows), target_path, profiles, (days[0], days[-1]))
             for day in days:
                 if on_batch is not None:
                     on_batch(batch_id, day)

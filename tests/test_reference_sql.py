@@ -2,7 +2,7 @@
 
 import pytest
 
-from glidepath.plans import cutoff_report, daily, ingest, intraday, publishing, reports
+from glidepath.plans import cutoff_report, daily, ingest, intraday, published, publishing, quote_days, reports, studies
 from glidepath.plans.sql import reference_sql
 from glidepath.streaming import cutoff, latest, live
 from tests.compare import assert_same, duck
@@ -62,6 +62,9 @@ JOBS = {
     "stream_live_exposure": live.stream_live_exposure,
     "cutoff_exposure_report": cutoff_report.cutoff_exposure_report,
     "stream_cutoff_publish": cutoff.stream_cutoff_publish,
+    "performance_report": studies.performance_report,
+    "published_track_record": published.published_track_record,
+    "close_quote_days": quote_days.close_quote_days,
 }
 
 SQL = reference_sql()
