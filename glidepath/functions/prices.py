@@ -47,6 +47,14 @@ def wall_clock(time: dt.datetime) -> Column:
     return F.lit(time.isoformat(sep=" ")).cast("timestamp")
 
 
+def feed_clock(arrival: Column | str) -> Column:
+    """An arrival time as clock time of the session's zone, like parsed quote times.
+
+    The feeds stamp arrivals with their own wall clock, stored as if it were UTC.
+    """
+    return F.to_utc_timestamp(_col(arrival), F.current_timezone())
+
+
 def format_dt(c: Column | str) -> Column:
     """The publication date key: a date rendered as ``yyyyMMdd``."""
     return F.date_format(_col(c), "yyyyMMdd")

@@ -13,7 +13,8 @@ def repair_mojibake(kn: Column, charset: str = "EUC-KR") -> Column:
 
     Trailing blanks are removed. A character above U+00FF cannot be a Latin-1
     byte and a malformed byte sequence decodes to U+FFFD; both give a NULL name
-    and ok = false. Needs ``glidepath.session.enable_charsets`` on the session.
+    and ok = false. Build it within
+    ``glidepath.session.java_charsets``.
     """
     latin1 = kn.rlike("^[\\x00-\\xff]*$")
     decoded = F.decode(F.encode(kn, "ISO-8859-1"), charset)

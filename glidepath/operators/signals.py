@@ -131,6 +131,14 @@ def rebalance_events(signals: DataFrame) -> DataFrame:
     )
 
 
+def recent_signals(signals: DataFrame, window: int = DEFAULT_PARAMS.window) -> DataFrame:
+    """The rows of each market that ``extend_signals`` needs: its last ``window`` and its last usable close."""
+    newest_first = Window.partitionBy("market").orderBy(F.col("trade_date").desc())
+    usable = F.max(F.when(F.col("close").isNotNull(), F.col("trade_date"))).over(Window.partitionBy("market"))
+    ranked = signals.withColumn("_rn", F.row_number().over(newest_first)).withColumn("_usable", usable)
+    return ranked.where((F.col("_rn") <= window) | (F.col("trade_date") == F.col("_usable"))).drop("_rn", "_usable")
+
+
 def extend_signals(stored: DataFrame, new_series: DataFrame, params: StrategyParams = DEFAULT_PARAMS) -> DataFrame:
     """Signal rows for ``new_series`` that continue stored signals exactly.
 
@@ -142,9 +150,9 @@ def extend_signals(stored: DataFrame, new_series: DataFrame, params: StrategyPar
     carried running values continue into the new rows. The result equals a
     full recomputation over stored + new history.
 
-    ``stored`` has the ``index_signals`` columns (``seed`` included);
-    ``new_series`` holds (market, trade_date, close) dated after the stored
-    rows of its market.
+    ``stored`` has the ``index_signals`` columns (``seed`` included), of which
+    its ``recent_signals`` suffice. ``new_series`` holds (market, trade_date,
+    close); bars not dated after the last stored row of their market are left out.
     """
     n = params.window
     keys = ["market"]
@@ -157,6 +165,7 @@ def extend_signals(stored: DataFrame, new_series: DataFrame, params: StrategyPar
         .select("market", "trade_date", "close", "seed", F.lit(True).alias("_ctx"))
     )
     carried = stored.groupBy("market").agg(
+        F.max("trade_date").alias("_last_date"),
         F.max_by("benchmark_growth", "trade_date").alias("_last_growth"),
         F.max_by("close", F.when(c("close").isNotNull(), c("trade_date"))).alias("_last_close"),
     )
@@ -167,6 +176,7 @@ def extend_signals(stored: DataFrame, new_series: DataFrame, params: StrategyPar
     chain = (
         context.unionByName(fresh)
         .join(carried, "market", "left")
+        .where(c("_ctx") | c("_last_date").isNull() | (c("trade_date") > c("_last_date")))
         .withColumn("_filled", F.coalesce(filled_close("close", keys), c("_last_close")))
         .withColumn("index_ret", simple_return("_filled", keys))
         .withColumn("peak", rolling_high("close", keys, n))

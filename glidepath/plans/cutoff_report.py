@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glidepath.functions.prices import feed_clock
 from glidepath.params import DEFAULT_CUTOFF, DEFAULT_LATENESS
 from glidepath.plans.incremental import history_rows, positions_on_days
 from glidepath.sources import bars as B
@@ -46,7 +47,7 @@ def day_snapshots(
     day = F.to_date("quote_ts")
     start = F.date_trunc("day", F.col("quote_ts"))
     before_cut = F.col("quote_ts") < start + F.make_interval(secs=F.lit(int(cutoff.total_seconds())))
-    arrived = F.col("recv_ts") <= start + F.make_interval(secs=F.lit(int((cutoff + lateness).total_seconds())))
+    arrived = feed_clock("recv_ts") <= start + F.make_interval(secs=F.lit(int((cutoff + lateness).total_seconds())))
     pick = F.struct("quote_ts", "seq", "close")
     order = F.struct("quote_ts", "seq")
     per_day = quotes.groupBy(day.alias("quote_day"), "market", "feed", "code").agg(

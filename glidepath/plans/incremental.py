@@ -1,7 +1,7 @@
 """Incremental signal maintenance: extend a stored signals table by new bars.
 
-Only the last ``window`` stored rows per market are read back as context, so
-the daily cost is proportional to the new bars, not to the whole history. The
+Only the last ``window`` rows per market are read back as context, from a small
+table kept for it, so the daily cost does not grow with the stored history. The
 same state serves intraday rounds: a snapshot dated after all history needs
 only the stored signals and each fund's last close.
 """
@@ -9,6 +9,7 @@ only the stored signals and each fund's last close.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -19,10 +20,10 @@ from glidepath.operators.allocation import sleeve_weight
 from glidepath.operators.calendar import attach_universe, universe_dim
 from glidepath.functions.strategy import d1_score, held_weight, rebalance_signal, target_weight, trailing_strike
 from glidepath.operators.series import filled_close, ordered
-from glidepath.operators.signals import expand_profiles, extend_signals, index_signals, profile_exposure
+from glidepath.operators.signals import expand_profiles, extend_signals, index_signals, profile_exposure, recent_signals
 from glidepath.params import DEFAULT_PARAMS, StrategyParams
 from glidepath.session import run_folder
-from glidepath.sources.sink import append_table, write_table
+from glidepath.sources.sink import append_table, batch_folder, newest_batch, write_table
 
 SIGNALS_SCHEMA = (
     "market string, trade_date date, close double, index_ret double, peak double, strike double, d1 double, "
@@ -33,14 +34,24 @@ SIGNALS_SCHEMA = (
 def update_signals(
     spark: SparkSession, stored_path: str, new_series: DataFrame, params: StrategyParams = DEFAULT_PARAMS
 ) -> DataFrame:
-    """Append the signal rows of ``new_series`` to the table at ``stored_path``.
+    """Append the signal rows of ``new_series`` to the table at ``stored_path`` and return them.
 
-    New rows are staged first (so the append never reads the table it is
-    writing) and returned; earlier rows of the table are left unchanged.
+    The rows that the next update needs are kept in ``<stored_path>_recent``, one folder per update,
+    so only the first update reads the whole stored table. Bars up to a market's last stored date are
+    left out: repeating an update adds nothing. Use the same parameters for all updates of a table.
     """
-    stored = spark.read.schema(SIGNALS_SCHEMA).parquet(stored_path)
-    staged = write_table(extend_signals(stored, new_series, params), run_folder(spark, "signals-stage"))
-    append_table(staged, stored_path)
+    newest = newest_batch(spark, f"{stored_path}_recent")
+    if newest:
+        recent = spark.read.schema(SIGNALS_SCHEMA).parquet(newest)
+    else:
+        recent = recent_signals(spark.read.schema(SIGNALS_SCHEMA).parquet(stored_path), params.window)
+    staged = write_table(extend_signals(recent, new_series, params), run_folder(spark, "signals-stage"))
+    first = staged.agg(F.min("trade_date")).first()[0]
+    if first is not None:
+        # An update that was stopped after its append left rows that `recent` does not know.
+        known = spark.read.schema(SIGNALS_SCHEMA).parquet(stored_path).where(F.col("trade_date") >= F.lit(first))
+        append_table(staged.join(known, ["market", "trade_date"], "left_anti").select(*staged.columns), stored_path)
+        write_table(recent_signals(recent.unionByName(staged), params.window), batch_folder(f"{stored_path}_recent", time.time_ns()))
     return staged
 
 

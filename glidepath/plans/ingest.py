@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from glidepath.functions.prices import format_dt, parse_quote_ts, parse_trade_date
 from glidepath.functions.text import repair_mojibake
-from glidepath.session import enable_charsets, run_folder
+from glidepath.session import java_charsets, run_folder
 from glidepath.sources import bars as B
 from glidepath.sources import quotes as Q
 from glidepath.sources.sink import write_table
@@ -20,27 +20,27 @@ from glidepath.sources.tables import load_raw
 
 def ingest_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean index price table; bars without master/market row or close are quarantined."""
-    enable_charsets(spark)
-    t = load_raw(spark, data_dir)
-    folder = run_folder(spark, "ingest_index_history")
-    out = write_table(B.ingest_index_history(t.index_bars, t.index_names, t.markets), f"{folder}/index_prices")
-    write_table(B.quarantine_index_bars(t.index_bars, t.index_names, t.markets), f"{folder}/index_quarantine")
-    return out
+    with java_charsets(spark):
+        t = load_raw(spark, data_dir)
+        folder = run_folder(spark, "ingest_index_history")
+        out = write_table(B.ingest_index_history(t.index_bars, t.index_names, t.markets), f"{folder}/index_prices")
+        write_table(B.quarantine_index_bars(t.index_bars, t.index_names, t.markets), f"{folder}/index_quarantine")
+        return out
 
 
 def ingest_asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean asset price table; bars without master and undecodable names are quarantined."""
-    enable_charsets(spark)
-    t = load_raw(spark, data_dir)
-    folder = run_folder(spark, "ingest_asset_history")
-    out = write_table(B.ingest_asset_history(t.asset_bars, t.asset_names, t.fund_universe), f"{folder}/asset_prices")
-    write_table(B.quarantine_asset_bars(t.asset_bars, t.asset_names), f"{folder}/asset_bar_quarantine")
-    names = t.asset_names.select("code", "kn", repair_mojibake(F.col("kn")).alias("_rep"))
-    write_table(
-        names.where(~F.col("_rep.ok")).select("code", "kn", F.lit("undecodable_name").alias("reason")),
-        f"{folder}/asset_name_quarantine",
-    )
-    return out
+    with java_charsets(spark):
+        t = load_raw(spark, data_dir)
+        folder = run_folder(spark, "ingest_asset_history")
+        out = write_table(B.ingest_asset_history(t.asset_bars, t.asset_names, t.fund_universe), f"{folder}/asset_prices")
+        write_table(B.quarantine_asset_bars(t.asset_bars, t.asset_names), f"{folder}/asset_bar_quarantine")
+        names = t.asset_names.select("code", "kn", repair_mojibake(F.col("kn")).alias("_rep"))
+        write_table(
+            names.where(~F.col("_rep.ok")).select("code", "kn", F.lit("undecodable_name").alias("reason")),
+            f"{folder}/asset_name_quarantine",
+        )
+        return out
 
 
 def ingest_quote_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +55,11 @@ def ingest_quote_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired master names of both name tables with an ok flag."""
-    enable_charsets(spark)
-    t = load_raw(spark, data_dir)
-    a = t.asset_names.select(F.lit("asset").alias("kind"), "code", repair_mojibake(F.col("kn")).alias("r"))
-    i = t.index_names.select(F.lit("index").alias("kind"), F.col("scode").alias("code"), repair_mojibake(F.col("kn")).alias("r"))
-    return a.unionByName(i).select("kind", "code", "r.name", "r.ok")
+    with java_charsets(spark):
+        t = load_raw(spark, data_dir)
+        a = t.asset_names.select(F.lit("asset").alias("kind"), "code", repair_mojibake(F.col("kn")).alias("r"))
+        i = t.index_names.select(F.lit("index").alias("kind"), F.col("scode").alias("code"), repair_mojibake(F.col("kn")).alias("r"))
+        return a.unionByName(i).select("kind", "code", "r.name", "r.ok")
 
 
 def bar_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,16 +33,25 @@ def build_session(master: str | None = None, app_name: str = "glidepath", **conf
     return builder.getOrCreate()
 
 
-def enable_charsets(spark: SparkSession) -> None:
-    """Allow legacy Java charsets (EUC-KR) and make decode() replace bad bytes.
+@contextmanager
+def java_charsets(spark: SparkSession) -> Iterator[None]:
+    """Within this block, allow legacy Java charsets (EUC-KR) and make decode() replace bad bytes.
 
     Name repair decodes Latin-1 mojibake as EUC-KR. Spark 4 only accepts that
     charset with the legacy flag; with the replacing error action a malformed
     byte sequence becomes U+FFFD, which the repair then reports as a failure
-    instead of failing the whole job.
+    instead of failing the whole job. An expression keeps the settings it was
+    built with, so a DataFrame made here may run later.
     """
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
+    names = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "true")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -81,7 +92,7 @@ __all__ = [
     "RECOMMENDED_CONF",
     "build_session",
     "checkpoint_root",
-    "enable_charsets",
+    "java_charsets",
     "path_exists",
     "run_folder",
 ]

@@ -178,24 +178,20 @@ def _reject_reason(td: str, has_master: str, close: str):
 def bar_rejects(index_bars: DataFrame, asset_bars: DataFrame, index_names: DataFrame, asset_names: DataFrame) -> DataFrame:
     """Quarantine list: one row per distinct unusable raw bar with its first reason.
 
-    ``copies`` counts how often the raw row appears. Duplicates are counted by
-    an aggregation (partial, map-side) rather than collected.
+    ``copies`` counts how often the raw row appears. The reason depends on the
+    row alone, so only the few rejects are grouped.
     """
 
     def side(table: str, bars: DataFrame, code: str, close: str, names: DataFrame) -> DataFrame:
-        counted = bars.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("copies"))
-        masters = names.select(F.col(code).alias("_mcode")).distinct().withColumn("_has", F.lit(True))
-        joined = counted.join(masters, counted[code] == masters["_mcode"], "left")
+        masters = names.select(code).distinct().withColumn("_has", F.lit(True))
         return (
-            joined.withColumn("_has", F.coalesce(F.col("_has"), F.lit(False)))
-            .select(
-                F.lit(table).alias("table"),
-                F.col(code).alias("code"),
-                "td",
-                _reject_reason("td", "_has", close).alias("reason"),
-                "copies",
-            )
+            bars.join(masters, code, "left")
+            .withColumn("_has", F.coalesce(F.col("_has"), F.lit(False)))
+            .withColumn("reason", _reject_reason("td", "_has", close))
             .where(F.col("reason").isNotNull())
+            .groupBy(*bars.columns, "reason")
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .select(F.lit(table).alias("table"), F.col(code).alias("code"), "td", "reason", "copies")
         )
 
     return side("index", index_bars, "scode", "close_p", index_names).unionByName(

@@ -100,7 +100,7 @@ def quote_rejects(index_ticks: DataFrame, asset_ticks: DataFrame, markets: DataF
 
     def side(feed, ticks, key, dim_key, dim):
         known = dim.select(F.col(dim_key).alias("_k")).distinct().withColumn("_known", F.lit(True))
-        t = ticks.dropDuplicates(["seq"]).join(known, ticks[key] == known["_k"], "left")
+        t = ticks.join(known, ticks[key] == known["_k"], "left")
         reason = (
             F.when(F.col("_known").isNull(), F.lit("unknown_code"))
             .when(parse_quote_ts("rms_dtm").isNull(), F.lit("bad_time"))
@@ -108,7 +108,7 @@ def quote_rejects(index_ticks: DataFrame, asset_ticks: DataFrame, markets: DataF
         )
         return t.select(
             F.lit(feed).alias("feed"), "seq", "rms_dtm", F.col(key).alias("source_code"), "cur_p", reason.alias("reason")
-        ).where(F.col("reason").isNotNull())
+        ).where(F.col("reason").isNotNull()).dropDuplicates(["seq"])
 
     return side("index", index_ticks, "feed_code", "feed_code", markets).unionByName(
         side("asset", asset_ticks, "isin", "isin", fund_universe)

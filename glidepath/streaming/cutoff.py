@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from glidepath.functions.prices import feed_clock
 from glidepath.operators.allocation import POSITION_COLUMNS
 from glidepath.operators.publish import sink_rows
 from glidepath.params import DEFAULT_CUTOFF, DEFAULT_LATENESS
@@ -41,7 +42,7 @@ def _seconds(delta: dt.timedelta) -> int:
 def cutoff_snapshots(quotes: DataFrame, cutoff: dt.timedelta = DEFAULT_CUTOFF, lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Streaming per-day snapshots, emitted once each day's deadline has passed (append mode)."""
     deadline = _seconds(cutoff + lateness)
-    day_of_arrival = F.date_add(F.to_date(F.col("_arrival") - F.make_interval(secs=F.lit(deadline))), 1)
+    day_of_arrival = F.date_add(F.to_date(feed_clock("_arrival") - F.make_interval(secs=F.lit(deadline))), 1)
     tod = F.unix_seconds(F.col("quote_ts")) - F.unix_seconds(F.date_trunc("day", F.col("quote_ts")).cast("timestamp"))
     qualifies = (F.to_date("quote_ts") == day_of_arrival) & (tod < F.lit(_seconds(cutoff)))
     # Every usable quote passes the watermark, so arrivals after the cut-off
@@ -53,7 +54,7 @@ def cutoff_snapshots(quotes: DataFrame, cutoff: dt.timedelta = DEFAULT_CUTOFF, l
         quotes.groupBy(win.alias("w"), "market", "feed", "code")
         .agg(best)
         .where(F.col("_q").isNotNull())
-        .select(F.to_date(F.col("w.end")).alias("quote_day"), "market", "feed", "code", "_q.*")
+        .select(F.to_date(feed_clock("w.end")).alias("quote_day"), "market", "feed", "code", "_q.*")
     )
 
 

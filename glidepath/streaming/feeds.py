@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glidepath.session import path_exists
 from glidepath.sources import quotes as Q
+from glidepath.sources.sink import batch_folder
 from glidepath.sources.tables import RAW_SCHEMAS
 
 
@@ -59,24 +60,6 @@ def quote_stream(
     return feeds[0].unionByName(feeds[1])
 
 
-def batch_folder(out: str, batch_id: int) -> str:
-    return f"{out}/batch={batch_id:012d}"
-
-
-def newest_batch(spark: SparkSession, out: str) -> str | None:
-    """Path of the highest-numbered batch folder under ``out`` (None if none)."""
-    if not path_exists(spark, out):
-        return None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(
-        s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("batch=")
-    )
-    done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out}/{n}/_SUCCESS"))]
-    return f"{out}/{done[-1]}" if done else None
-
-
 class BatchOutputs:
     """Per-micro-batch output folders under ``out``; all are kept unless ``keep`` is given.
 

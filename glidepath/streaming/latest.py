@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glidepath.session import run_folder
+from glidepath.sources.sink import newest_batch
 from glidepath.sources.tables import load_raw
-from glidepath.streaming.feeds import BatchOutputs, newest_batch, quote_stream
+from glidepath.streaming.feeds import BatchOutputs, quote_stream
 
 LATEST_COLUMNS = ["market", "feed", "code", "quote_ts", "seq", "close"]
 

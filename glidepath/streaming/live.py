@@ -28,8 +28,9 @@ from glidepath.plans.intraday import intraday_run
 from glidepath.sources import quotes as Q
 from glidepath.session import run_folder
 from glidepath.sources import bars as B
+from glidepath.sources.sink import newest_batch
 from glidepath.sources.tables import load_raw
-from glidepath.streaming.feeds import BatchOutputs, finish, newest_batch, quote_stream
+from glidepath.streaming.feeds import BatchOutputs, finish, quote_stream
 from glidepath.streaming.latest import latest_quote_state
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from glidepath.functions.text import repair_mojibake
 from glidepath.operators.signals import extend_signals, index_signals, profile_exposure
 from glidepath.plans import daily, intraday
+from glidepath.plans.incremental import update_signals
 from glidepath.plans.publishing import publish_to
 from glidepath.operators.publish import sink_rows
-from glidepath.session import enable_charsets, run_folder
+from glidepath.session import java_charsets, run_folder
 from glidepath.sources import bars as B
 from glidepath.sources import quotes as Q
 from glidepath.sources.sink import write_table
@@ -22,10 +23,12 @@ from tests.compare import assert_same
 
 
 def test_repair_names(spark):
-    enable_charsets(spark)
     garbled = bytes([0xB0, 0xA1, 0xB3, 0xAA, 0x20, 0xC3, 0xA4, 0xB1, 0xC7]).decode("latin-1")
     rows = [(garbled + "   ",), ("Plain ASCII",), ("가나",), ("\xff\xff",)]
-    df = spark.createDataFrame(rows, "kn string").select(repair_mojibake(F.col("kn")).alias("r"))
+    before = spark.conf.get("spark.sql.legacy.javaCharsets")
+    with java_charsets(spark):
+        df = spark.createDataFrame(rows, "kn string").select(repair_mojibake(F.col("kn")).alias("r"))
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == before
     got = [(r.r.name, r.r.ok) for r in df.collect()]
     assert got == [("가나 채권", True), ("Plain ASCII", True), (None, False), (None, False)]
 
@@ -60,6 +63,51 @@ def test_incremental_signals_equal_full_recompute(spark, sf001):
     assert_same(got, want, ["market", "profile", "trade_date", "held", "exposure"], rel=1e-12, abs_=1e-14)
 
 
+def test_updates_in_steps_and_repeated_equal_one_run(spark, odd):
+    t = load_raw(spark, odd)
+    s = B.index_series(t.index_bars, t.markets)
+    path = f"{run_folder(spark, 'test-updates')}/signals"
+    write_table(index_signals(s.where("trade_date < '2024-09-01'")), path)
+    for end in ("2024-10-01", "2024-10-01", "2025-01-01"):
+        added = update_signals(spark, path, s.where(F.col("trade_date") < end))
+    assert added.agg(F.min("trade_date")).first()[0] >= dt.date(2024, 10, 1)
+    want = index_signals(s).toPandas()
+    assert_same(spark.read.parquet(path).toPandas(), want, list(want.columns), rel=1e-12, abs_=1e-14)
+
+
+def test_update_after_a_stop_between_append_and_state(spark, odd):
+    t = load_raw(spark, odd)
+    s = B.index_series(t.index_bars, t.markets)
+    path = f"{run_folder(spark, 'test-updates')}/signals"
+    write_table(index_signals(s.where("trade_date < '2024-09-01'")), path)
+    update_signals(spark, path, s.where("trade_date < '2024-10-01'"))
+    # What an update leaves that stops right after its append.
+    index_signals(s).where("trade_date >= '2024-10-01' AND trade_date < '2024-11-01'").write.mode("append").parquet(path)
+    update_signals(spark, path, s)
+    want = index_signals(s).toPandas()
+    assert_same(spark.read.parquet(path).toPandas(), want, list(want.columns), rel=1e-12, abs_=1e-14)
+
+
+@pytest.mark.parametrize("zone", ["Pacific/Auckland", "America/New_York"])
+def test_cutoff_does_not_depend_on_the_session_zone(spark, odd, zone):
+    from glidepath.plans.cutoff_report import cutoff_exposure_report
+    from glidepath.streaming.cutoff import stream_cutoff_publish
+
+    def rows():
+        found = cutoff_exposure_report(spark, odd).toPandas(), stream_cutoff_publish(spark, odd).toPandas()
+        assert all(len(f) for f in found)
+        return found
+
+    want = rows()
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for g, w in zip(got, want):
+        assert_same(g, w, list(w.columns))
+
+
 def test_snapshot_on_history_date_leaves_history(spark):
     hist = spark.createDataFrame(
         [("M", dt.date(2024, 1, 2), 100.0), ("M", dt.date(2024, 1, 3), 101.0)], "market string, trade_date date, close double"
