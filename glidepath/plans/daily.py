@@ -143,10 +143,13 @@ def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- backtest and its stages ------------------------------------------------
 
 
-def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily backtest per market and profile; writes performance and positions tables."""
+def backtest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Daily backtest per market and profile; writes ``performance`` and ``positions`` into ``out``.
+
+    Without ``out`` they go to a new run folder.
+    """
     res = _backtest(spark, data_dir)
-    folder = run_folder(spark, "backtest")
+    folder = out or run_folder(spark, "backtest")
     # Both tables derive from the per-fund detail; keep it once instead of
     # computing the whole plan for each write.
     detail = res.detail.persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,7 +1,7 @@
 """Ingestion jobs: raw tables -> clean typed tables plus quarantine tables.
 
-Each job writes its clean table and its quarantine table into a fresh run
-folder under the checkpoint root and returns the clean table read back.
+Each job writes its clean table and its quarantine tables into ``out`` (default: a
+new run folder under the checkpoint root) and returns the clean table read back.
 """
 
 from __future__ import annotations
@@ -18,39 +18,39 @@ from glidepath.sources.sink import write_table
 from glidepath.sources.tables import load_raw
 
 
-def ingest_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_index_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Clean index price table; bars without master/market row or close are quarantined."""
     with java_charsets(spark):
         t = load_raw(spark, data_dir)
-        folder = run_folder(spark, "ingest_index_history")
-        out = write_table(B.ingest_index_history(t.index_bars, t.index_names, t.markets), f"{folder}/index_prices")
+        folder = out or run_folder(spark, "ingest_index_history")
+        clean = write_table(B.ingest_index_history(t.index_bars, t.index_names, t.markets), f"{folder}/index_prices")
         write_table(B.quarantine_index_bars(t.index_bars, t.index_names, t.markets), f"{folder}/index_quarantine")
-        return out
+        return clean
 
 
-def ingest_asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_asset_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Clean asset price table; bars without master and undecodable names are quarantined."""
     with java_charsets(spark):
         t = load_raw(spark, data_dir)
-        folder = run_folder(spark, "ingest_asset_history")
-        out = write_table(B.ingest_asset_history(t.asset_bars, t.asset_names, t.fund_universe), f"{folder}/asset_prices")
+        folder = out or run_folder(spark, "ingest_asset_history")
+        clean = write_table(B.ingest_asset_history(t.asset_bars, t.asset_names, t.fund_universe), f"{folder}/asset_prices")
         write_table(B.quarantine_asset_bars(t.asset_bars, t.asset_names), f"{folder}/asset_bar_quarantine")
         names = t.asset_names.select("code", "kn", repair_mojibake(F.col("kn")).alias("_rep"))
         write_table(
             names.where(~F.col("_rep.ok")).select("code", "kn", F.lit("undecodable_name").alias("reason")),
             f"{folder}/asset_name_quarantine",
         )
-        return out
+        return clean
 
 
-def ingest_quote_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_quote_feeds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One validated quote table of both feeds; unusable quotes are quarantined with a reason."""
     t = load_raw(spark, data_dir)
-    folder = run_folder(spark, "ingest_quote_feeds")
+    folder = out or run_folder(spark, "ingest_quote_feeds")
     quotes = Q.dedupe_deliveries(Q.all_quotes(t.index_ticks, t.asset_ticks, t.markets, t.fund_universe))
-    out = write_table(quotes.select(*Q.QUOTE_COLUMNS[:-1]), f"{folder}/quotes")
+    clean = write_table(quotes.select(*Q.QUOTE_COLUMNS[:-1]), f"{folder}/quotes")
     write_table(Q.quote_rejects(t.index_ticks, t.asset_ticks, t.markets, t.fund_universe), f"{folder}/quote_quarantine")
-    return out
+    return clean
 
 
 def repair_names(spark: SparkSession, data_dir: str) -> DataFrame:
