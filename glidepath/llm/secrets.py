@@ -9,7 +9,9 @@ is high enough was hardly written by a person.
 from __future__ import annotations
 
 import math
+import random
 from dataclasses import dataclass
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ MIN_TOKEN = 16
 TOKEN = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_TOKEN},}}+"
 # Natural-log likelihood ratio per character above which a token counts as random.
 THRESHOLD = 0.5
+# Random strings that the model learns from.
+SAMPLES, SAMPLE_LENGTH, SAMPLE_SEED = 6000, 32, 11
 
 
 def _may_match(text: Column, kind: str, pattern: str) -> Column:
@@ -38,22 +42,16 @@ def _may_match(text: Column, kind: str, pattern: str) -> Column:
     return F.contains(text, F.lit("AKIA")) & text.rlike(pattern) if kind == "access" else text.rlike(pattern)
 
 
-def labelled_tokens(docs: DataFrame) -> DataFrame:
-    """Training samples from the texts themselves: (token, is_random).
+def labelled_tokens(spark: SparkSession) -> DataFrame:
+    """Training samples (token, is_random): random strings over the whole alphabet and known identifiers.
 
-    Values that the rules find are the random strings; all other long tokens are the identifiers.
+    The identifiers are names and paths from the source of Python's standard library. Tokens of the
+    texts to be searched are no samples: nobody knows which of them are secrets.
     """
-    values, rest = [], F.col("text")
-    for kind, pattern, group, least in RULES:
-        found = F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
-        values.append(F.when(_may_match(F.col("text"), kind, pattern), F.filter(found, lambda v, n=least: F.length(v) >= n)))
-        rest = F.regexp_replace(rest, pattern, " ")
-    empty = F.array().cast("array<string>")
-    random = F.flatten(F.array(*[F.coalesce(v, empty) for v in values]))
-    sample = lambda is_random: lambda v: F.struct(v.alias("token"), F.lit(is_random).alias("is_random"))
-    samples = F.concat(F.transform(random, sample(True)), F.transform(F.regexp_extract_all(rest, F.lit(TOKEN), F.lit(0)), sample(False)))
-    useful = F.col("text").rlike(TOKEN) | _may_match(F.col("text"), *RULES[0][:2])
-    return docs.filter(useful).select(F.explode(samples).alias("s")).select("s.*")
+    draw = random.Random(SAMPLE_SEED)
+    strings = ["".join(draw.choices(ALPHABET, k=SAMPLE_LENGTH)) for _ in range(SAMPLES)]
+    known = files(__package__).joinpath("identifiers.txt").read_text("ascii").split()
+    return spark.createDataFrame([*((s, True) for s in strings), *((s, False) for s in known)], "token string, is_random boolean")
 
 
 @dataclass(frozen=True)
@@ -128,7 +126,7 @@ def find_secrets(docs: DataFrame, model: MarkovRatio, threshold: float = THRESHO
     flagged = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))), lambda t: model.score(t) >= threshold)
     # The flagged tokens become a pattern of their own, so positions are worked out for them alone.
     exact = F.concat(F.lit("(?<![A-Za-z0-9+/_-])(?:"), F.array_join("_flagged", "|"), F.lit(")(?![A-Za-z0-9+/_-])"))
-    escaped = F.transform(flagged, lambda t: F.regexp_replace(t, r"\+", r"\\\\+"))
+    escaped = F.transform(flagged, lambda t: F.regexp_replace(t, r"\+", r"\\+"))
     free = lambda s: ~F.exists("rule_spans", lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"]))
     return (
         docs.drop("rule_spans", "random_spans")
@@ -142,7 +140,7 @@ def find_secrets(docs: DataFrame, model: MarkovRatio, threshold: float = THRESHO
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets of every document: counts by rule, a digest of the rule spans and all spans."""
     docs = documents(spark, sf_dir).select("doc_id", "text")
-    found = find_secrets(docs, train(labelled_tokens(docs)))
+    found = find_secrets(docs, train(labelled_tokens(spark)))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("rule_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(

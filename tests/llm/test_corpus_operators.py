@@ -152,7 +152,7 @@ def test_languages(spark, empty):
     assert languages.identify_languages(docs, languages.train_profiles(empty)).filter("lang_pred != 'und'").count() == 0
 
 
-def test_secrets(spark, docs, empty):
+def test_secrets(spark, empty):
     code = hashlib.sha256(b"made up").hexdigest()
     texts = [f"é token: '{code[:20]}' and password=short", f"x {code} AKIA{'Q7' * 8} y", "see kJ8xQz93LmW0vTr7YbNp4 there", None, "token=secret = \"abcdefghijk\""]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -160,14 +160,27 @@ def test_secrets(spark, docs, empty):
     parts = "get Set Config user Name file path Index value Type load Key Job Zone Query view Wrap Max quick Lazy Range Buffer 2 8 Pool Thread Yield Visitor".split()
     made = [("".join(rng.choices(secrets.ALPHABET, k=24)), True) for _ in range(3000)]
     made += [("".join(rng.choices(parts, k=6)), False) for _ in range(3000)]
-    samples = secrets.labelled_tokens(table.union(docs.select("doc_id", "text"))).union(spark.createDataFrame(made, "token string, is_random boolean"))
+    samples = secrets.labelled_tokens(spark).union(spark.createDataFrame(made, "token string, is_random boolean"))
     found = {r["doc_id"]: r for r in secrets.find_secrets(table, secrets.train(samples)).collect()}
     spans = lambda i, kind="rule_spans": [(s["kind"], texts[i][s["start"] : s["end"]]) for s in found[i][kind]]
     assert spans(0) == [("assign", f"token: '{code[:20]}")]
     assert spans(1) == [("hex", code), ("access", "AKIA" + "Q7" * 8)]
     assert spans(2) == [] and spans(2, "random_spans") == [("random", "kJ8xQz93LmW0vTr7YbNp4")]
     assert found[3]["rule_spans"] == [] and spans(4) == []
-    assert secrets.find_secrets(empty, secrets.train(secrets.labelled_tokens(empty))).count() == 0
+    assert secrets.find_secrets(empty, secrets.train(secrets.labelled_tokens(spark))).count() == 0
+
+
+def test_unmarked_secrets_are_found_however_many_there_are(spark, tmp_path):
+    # Made-up random strings and identifiers, none of them in the training samples.
+    rng = random.Random(21)
+    base62 = secrets.ALPHABET[:62]
+    hidden = ["".join(rng.choices(rng.choice([base62, base62 + "+/"]), k=rng.randint(20, 40))) for _ in range(1000)]
+    names = ["fetchCustomerInvoiceTotals", "monthly_revenue_by_region", "MAX_UPLOAD_RETRY_COUNT", "assets/images/header-logo", "Geschwindigkeitsbegrenzung", "4952935900253052"]
+    table = spark.createDataFrame([(i, f"see {t} there") for i, t in enumerate(hidden + names)], "doc_id long, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"] for r in secrets.secret_spans(spark, str(tmp_path)).filter("spans LIKE '%random%'").collect()}
+    assert len(found & set(range(1000))) >= 950
+    assert not found - set(range(1000))
 
 
 def test_line_dedup(spark, empty):
