@@ -18,6 +18,8 @@ from glidepath.llm.pieces import default_model, encode
 
 # Likeness to the best language profile below which a text is no running text of any language.
 LEAST_LIKENESS = 0.25
+# Of two texts that share this much of their shingles, only one is worth training on.
+SIMILARITY_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate component."""
-    return docs.join(near_duplicates(docs).filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(near_duplicates(docs, SIMILARITY_PERCENT).filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ to find the links that really hold. A document's component is all it can reach t
 from __future__ import annotations
 
 from hashlib import blake2b
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,35 @@ from glidepath.llm.words import shingle_sets
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-# Sorted orders, MinHash values in a label, and values that neighbours share at least.
-TREES, DEPTH, LEAST_PREFIX = 16, 8, 4
-# One byte of every second value estimates the similarity of two classes; with a true similarity of
-# 0.85 fewer than 41 of 64 agree for one pair in a million.
-SKETCH, SKETCH_LEAST = 64, 41
+# Sorted orders, and MinHash values in a label.
+TREES, DEPTH = 16, 8
+# One byte of every second value estimates the similarity of two classes.
+SKETCH = 64
+# Chances that a pair just similar enough shares no region, and that its sketches look too different.
+APART, UNLIKE = 2e-5, 1e-6
 CROWDED = 256
 BLOCK = 2048
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def least_prefix(percent: int) -> int:
+    """How many MinHash values neighbours share at least, so that one of the orders joins similar pairs.
+
+    Below 50 percent even one value is too much for some pairs.
+    """
+    return next((n for n in range(DEPTH // 2, 1, -1) if (1 - (percent / 100) ** n) ** TREES <= APART), 1)
+
+
+def least_sketch(percent: int) -> int:
+    """How many bytes of two sketches agree at least if the sets are similar enough."""
+    p, below = percent / 100, 0.0
+    for n in range(SKETCH):
+        below += comb(SKETCH, n) * p**n * (1 - p) ** (SKETCH - n)
+        if below > UNLIKE:
+            return n
+    return SKETCH
+
+
 def minhashes(sets: list[np.ndarray]) -> np.ndarray:
     """TREES * DEPTH 16-bit MinHash values of each set; sets must not be empty."""
     members, first = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
@@ -65,14 +85,16 @@ def _roots(alike: np.ndarray) -> np.ndarray:
         roots = new
 
 
-def _region(ids: np.ndarray, labels: np.ndarray, sketches: np.ndarray, depth: int):
+def _region(ids: np.ndarray, labels: np.ndarray, sketches: np.ndarray, depth: int, least: int):
     """Pairs that join the alike members of a region, in which labels agree up to ``depth``.
 
+    Members are alike if ``least`` bytes of their sketches agree.
+
     A crowded region is taken apart by the next value. Its parts stay joined through one pair each,
     so nothing is lost; the comparison of full sets separates what does not belong together.
     """
     if len(ids) <= CROWDED:
-        alike = (sketches[:, None, :] == sketches[None, :, :]).sum(axis=2) >= SKETCH_LEAST
+        alike = (sketches[:, None, :] == sketches[None, :, :]).sum(axis=2) >= least
         roots = _roots(alike)
         own = np.flatnonzero(roots != np.arange(len(ids)))
         yield ids[own], ids[roots[own]]
@@ -85,7 +107,7 @@ def _region(ids: np.ndarray, labels: np.ndarray, sketches: np.ndarray, depth: in
     yield heads[1:], np.full(len(heads) - 1, heads[0])
     for start, end in zip(cuts, cuts[1:]):
         if end - start > 1:
-            yield from _region(ids[start:end], labels[start:end], sketches[start:end], depth + 1)
+            yield from _region(ids[start:end], labels[start:end], sketches[start:end], depth + 1, least)
 
 
 def _runs(batches, keys: list[str]):
@@ -111,20 +133,25 @@ def _matrix(column, kind, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(-1, width)
 
 
-def _neighbours(batches):
+def _neighbours(percent: int):
     """Edges between alike classes of each region of the sorted orders."""
-    for table, edges in _runs(batches, ["tree", "region"]):
-        crowd = [(a, b) for a, b in zip(edges, edges[1:]) if b - a > 1]
-        if not crowd:
-            continue
-        keep = np.concatenate([np.arange(a, b) for a, b in crowd])
-        ids = table.column("rep").to_numpy()[keep]
-        labels, sketches = _matrix(table.column("label").take(keep), ">u2", DEPTH), _matrix(table.column("sketch").take(keep), np.uint8, SKETCH)
-        found, at = [(ids[:0], ids[:0])], 0
-        for a, b in crowd:
-            part = slice(at, at := at + b - a)
-            found += _region(ids[part], labels[part], sketches[part], LEAST_PREFIX)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["a", "b"])
+    prefix, least = least_prefix(percent), least_sketch(percent)
+
+    def run(batches):
+        for table, edges in _runs(batches, ["tree", "region"]):
+            crowd = [(a, b) for a, b in zip(edges, edges[1:]) if b - a > 1]
+            if not crowd:
+                continue
+            keep = np.concatenate([np.arange(a, b) for a, b in crowd])
+            ids = table.column("rep").to_numpy()[keep]
+            labels, sketches = _matrix(table.column("label").take(keep), ">u2", DEPTH), _matrix(table.column("sketch").take(keep), np.uint8, SKETCH)
+            found, at = [(ids[:0], ids[:0])], 0
+            for a, b in crowd:
+                part = slice(at, at := at + b - a)
+                found += _region(ids[part], labels[part], sketches[part], prefix, least)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["a", "b"])
+
+    return run
 
 
 def _links(percent: int):
@@ -182,8 +209,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     half = F.unhex(F.concat(*[F.substring(F.hex("signature"), 4 * i * 2 + 3, 2) for i in range(SKETCH)]))
     sketched = classes.select("rep", "signature", half.alias("sketch"))
     rows = sketched.select("rep", "signature", "sketch", tree).select("rep", "tree", label.alias("label"), "sketch")
-    rows = rows.withColumn("region", F.xxhash64(F.substring("label", 1, 2 * LEAST_PREFIX)))
-    near = rows.repartition("tree", "region").sortWithinPartitions("tree", "region", "label").mapInArrow(_neighbours, "a long, b long")
+    rows = rows.withColumn("region", F.xxhash64(F.substring("label", 1, 2 * least_prefix(percent))))
+    near = rows.repartition("tree", "region").sortWithinPartitions("tree", "region", "label").mapInArrow(_neighbours(percent), "a long, b long")
     groups = connected_components(near)
 
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from glidepath.llm import (
     fingerprints,
     languages,
@@ -121,6 +122,23 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def edited_pairs(spark, n, edited):
+    """Pairs of 100-word texts that differ in the last ``edited`` words; pair i has doc_id 2i and 2i + 1."""
+    text = lambda i, end: " ".join([*(f"w{i}x{k}" for k in range(100 - edited)), *(f"{end}{i}x{k}" for k in range(edited))])
+    return spark.createDataFrame([(2 * i + j, text(i, end)) for i in range(n) for j, end in enumerate("ab")], "doc_id long, text string")
+
+
+def test_near_duplicates_at_a_lower_similarity(spark):
+    found = near_duplicates.near_duplicates(edited_pairs(spark, 400, 16), percent=71)  # 80 of 112 shingles
+    assert found.filter("kept").count() == 400
+
+
+def test_pipeline_keeps_one_of_two_texts_alike_by_four_fifths(spark):
+    left = lambda edited: corpus_pipeline.keep_one_of_near_duplicates(spark, edited_pairs(spark, 50, edited), "").count()
+    assert left(10) == 50  # 86 of 106 shingles
+    assert left(11) == 100  # 85 of 107
+
+
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     want = sorted(map(tuple, near_duplicates.near_duplicates(docs).collect()))
     monkeypatch.setattr(near_duplicates, "BLOCK", 1)
