@@ -16,16 +16,20 @@ from glidepath.llm.mixing import SHARDS, mix_sources
 from glidepath.llm.near_duplicates import near_duplicates
 from glidepath.llm.pieces import default_model, encode
 
-# Likeness to the best language profile below which a text is no running text of any language.
-LEAST_LIKENESS = 0.25
 # Of two texts that share this much of their shingles, only one is worth training on.
 SIMILARITY_PERCENT = 80
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts unlike every language; profiles come from the labelled rows."""
-    found = identify_languages(docs, train_profiles(docs))
-    return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LIKENESS)).select(*docs.columns)
+def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts without letters, which are in no language; profiles come from the labelled rows.
+
+    How much a text is like its language's profile decides nothing: short texts in a language of many
+    characters are hardly like it. Without labelled rows there are no profiles, only letters count.
+    """
+    profiles = train_profiles(docs)
+    if not profiles:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, profiles).filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 STAGES = [
-    ("language ID", keep_known_languages),
+    ("language ID", keep_texts_in_a_language),
     ("line dedup", drop_repeated_lines),
     ("near-duplicates", keep_one_of_near_duplicates),
     ("source mixing", mix_to_weights),

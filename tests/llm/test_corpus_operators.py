@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from glidepath.llm import (
@@ -170,6 +171,18 @@ def test_languages(spark, empty):
     assert languages.identify_languages(docs, languages.train_profiles(empty)).filter("lang_pred != 'und'").count() == 0
 
 
+def test_pipeline_keeps_short_texts_in_a_language_of_many_characters(spark):
+    # Made-up texts: 3000 Chinese characters, the frequent ones as frequent as in running text.
+    rng = random.Random(6)
+    characters, weights = [chr(0x4E00 + 5 * i) for i in range(3000)], [1 / (i + 20) for i in range(3000)]
+    texts = ["".join(rng.choices(characters, weights, k=rng.choice([30, 100, 300]))) for _ in range(300)]
+    rows = [(i, t, "zh" if i % 2 else None) for i, t in enumerate(texts)] + [(900, "12 -- !!", "zh"), (901, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    language_stage = corpus_pipeline.STAGES[0][1]
+    for table in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        assert sorted(r["doc_id"] for r in language_stage(spark, table, "").collect()) == list(range(300))
+
+
 def test_secrets(spark, empty):
     code = hashlib.sha256(b"made up").hexdigest()
     texts = [f"é token: '{code[:20]}' and password=short", f"x {code} AKIA{'Q7' * 8} y", "see kJ8xQz93LmW0vTr7YbNp4 there", None, "token=secret = \"abcdefghijk\""]
