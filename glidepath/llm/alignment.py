@@ -23,7 +23,7 @@ from glidepath.llm.byte_pairs import load_tokenizer, pair_encoder, ragged
 from glidepath.llm.corpus import documents, slices, stored
 from glidepath.llm.pieces import MARK, MODEL, WordTable
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # A group with more links than this is first reduced to its distinct tokens and how often each occurs.
 LARGE_GROUP = 4096
 # One part of a bitmap: 16 documents, of which ``bits`` are set. Plane 0 holds the documents that link

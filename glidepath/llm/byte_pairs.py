@@ -24,7 +24,7 @@ from glidepath.llm.corpus import documents, slices
 
 VOCABULARY = "byte_bpe_50k.json"
 # Distinct words a task remembers before it starts its table anew; only speed depends on it.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 400_000
 LETTER, NUMBER, OTHER, BLANK, UNSEEN = range(5)
 _SHIFT = 20  # a pair of ids is one number: left << 20 | right
 _GONE = -2
