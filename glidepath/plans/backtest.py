@@ -8,6 +8,7 @@ profiles are expanded last, after everything profile-independent is done.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,18 +53,30 @@ def run_backtest(
     profile). Funds and index rows are never sorted together.
     """
     signals = index_signals(index_series, params)
+    detail = fund_detail(signals, asset_series, fund_universe, profiles)
+    return BacktestResult(signals, detail, detail.select(*POSITION_COLUMNS), performance_of(detail))
+
+
+def fund_detail(
+    signals: DataFrame,
+    asset_series: DataFrame,
+    fund_universe: DataFrame,
+    profiles: DataFrame,
+    carried: Sequence[str] = ("benchmark_growth",),
+) -> DataFrame:
+    """Return, exposure and weight of every fund, profile and fund-calendar date for any held weights.
+
+    ``signals`` has one row per market and index date with ``held``; its ``carried`` columns come along.
+    """
     universe = universe_dim(fund_universe)
     fund_bars = attach_universe(asset_series, fund_universe).select("market", "code", "trade_date", "close")
     cells = calendar_cells(own_returns(fund_bars))
-    per_date = cells.join(
-        signals.select("market", "trade_date", "held", "benchmark_growth"), ["market", "trade_date"], "left"
-    )
-    detail = (
+    per_date = cells.join(signals.select("market", "trade_date", "held", *carried), ["market", "trade_date"], "left")
+    return (
         expand_profiles(densify(per_date, universe), profiles)
         .withColumn("exposure", F.col("held") * F.col("ratio"))
         .withColumn("weight", sleeve_weight(F.col("exposure"), F.col("sleeve"), F.col("funds")))
     )
-    return BacktestResult(signals, detail, detail.select(*POSITION_COLUMNS), performance_of(detail))
 
 
 def performance_of(detail: DataFrame) -> DataFrame:
