@@ -16,6 +16,12 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def free_names(columns: list[str], *wanted: str) -> list[str]:
+    """``wanted`` names, each with as many underscores after it as it takes to differ from ``columns``."""
+    taken = {c.lower() for c in columns}
+    return [next(name for n in range(len(taken) + 1) if (name := want + "_" * n).lower() not in taken) for want in wanted]
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint root and read it back.
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 from hashlib import blake2b, sha256
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from glidepath.llm.corpus import documents, slices
 
@@ -22,6 +22,7 @@ LEAST, USUAL, MOST = 32, 96, 384
 STRICT, LOOSE = 8, 5  # leading zero bits that mark a cut before and after the usual length
 DIGEST_BYTES = 6
 BUCKET_BYTES = 16 << 20
+LOWEST_ID = -(2**63)
 GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -95,33 +96,46 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 def with_next_text(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``docs`` (doc_id, text) with ``next_text``: the text of the next lower doc_id, and for the lowest the highest's.
 
-    Ids are dealt to buckets at quantiles, each of which is itself an id and heads its bucket. That
+    Ids are dealt to buckets at approximate quantiles; the highest id of each bucket heads it. That
     head is also sent to the bucket before, so every document meets its successor after one shuffle.
-    Rows of equal doc_id follow one another by text.
+    Rows of equal doc_id follow one another by text; a null doc_id is the lowest. Null texts count as
+    empty, and the only row of a table follows itself.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    stats = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.max("doc_id").alias("top")).first()
+    own = F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST_ID))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), own.alias("id"))
+    stats = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.max("id").alias("top")).first()
     if stats["top"] is None:
-        return docs.withColumn("next_text", F.col("text"))
+        return docs.select("doc_id", "text", F.col("text").alias("next_text"))
     parts = int(stats["bytes"] // bucket_bytes) + 1
-    cuts = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    heads = np.unique(np.array([*cuts, stats["top"]], dtype=np.int64))  # ascending; bucket i holds the ids up to heads[i]
+    cuts = np.unique(docs.approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts)) if parts > 1 else np.zeros(0)
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def buckets(ids):
+    @F.pandas_udf("int")
+    def part(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, ids.to_numpy().astype(float)))
+
+    # Quantiles are doubles, which large ids are not; the heads are ids that exist.
+    tops = docs.groupBy(part("id")).agg(F.max("id").alias("top")).collect() if len(cuts) else [stats]
+    heads = np.array(sorted(r["top"] for r in tops), dtype=np.int64)  # bucket i holds the ids up to heads[i]
+
+    @F.pandas_udf("array<int>")
+    def buckets(ids: pd.Series) -> pd.Series:
         own = np.searchsorted(heads, ids.to_numpy())
         is_head = heads[own] == ids.to_numpy()
-        return ids.__class__([[int(b), -1 - int((b + 1) % len(heads))] if head else [int(b)] for b, head in zip(own, is_head)])
+        return pd.Series([[int(b), -1 - int((b + 1) % len(heads))] if head else [int(b)] for b, head in zip(own, is_head)])
 
     # A copy has the bucket as -1 - bucket; it comes last there and is dropped once its text was read.
-    placed = docs.select("doc_id", "text", F.explode(buckets("doc_id")).alias("place"))
+    placed = docs.select("doc_id", "id", "text", F.explode(buckets("id")).alias("place"))
     placed = placed.withColumn("copy", F.col("place") < 0).withColumn("bucket", F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")))
-    order = Window.partitionBy("bucket").orderBy("copy", F.desc("doc_id"), "text")
+    order = Window.partitionBy("bucket").orderBy("copy", F.desc("id"), "text")
     return placed.withColumn("next_text", F.lead("text").over(order)).filter(~F.col("copy")).select("doc_id", "text", "next_text")
 
 
 def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's fingerprint beside that of an edit, whose second half comes from the next document."""
+    """Every document's fingerprint beside that of an edit, whose second half comes from the next document.
+
+    A null text counts as empty; two empty texts are alike. Rows that repeat a doc_id are documents of
+    their own, one after the other by text. An empty table gives an empty result.
+    """
     pairs = with_next_text(documents(spark, sf_dir))
 
     def run(batches):
@@ -133,8 +147,9 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
                 own, changed = fingerprint(text), fingerprint(edited)
                 digest = sha256(edited.encode()).hexdigest()
                 rows.append((doc_id, len(text), digest, as_text(own), as_text(changed), likeness(own, changed), likeness(own, fingerprint(after))))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     names = [c.split()[0] for c in schema.split(", ")]
+    types = [{"long": pa.int64(), "string": pa.string(), "double": pa.float64()}[c.split()[1]] for c in schema.split(", ")]
     return pairs.mapInArrow(run, schema)

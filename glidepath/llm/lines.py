@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glidepath.llm.corpus import documents
+from glidepath.llm.corpus import documents, free_names
 
 WINDOW_LINES = 3
 
@@ -40,19 +40,20 @@ def dedup_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     place = F.struct("doc_id", "text_key", "line")
     firsts = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(F.col("first") != F.col("last"))
     later = windows.join(firsts, ["h1", "h2"]).filter(F.col("first") != place)
-    covered = (
+    rest = docs.drop("n_lines", "n_removed")
+    in_doc, in_text, covered = free_names(rest.columns, "in_doc", "in_text", "covered")
+    gone = (
         later.groupBy("doc_id", "text_key")
         .agg(F.collect_set("line").alias("starts"))
-        .select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (window - 1)))).alias("covered"))
+        .select(F.col("doc_id").alias(in_doc), F.col("text_key").alias(in_text), F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (window - 1)))).alias(covered))
     )
-    rest = docs.drop("n_lines", "n_removed")
-    joined = rest.join(covered, rest["doc_id"].eqNullSafe(covered["in_doc"]) & (F.xxhash64(rest["text"]) == covered["in_text"]), "left")
+    joined = rest.join(gone, F.col("doc_id").eqNullSafe(F.col(in_doc)) & (F.xxhash64("text") == F.col(in_text)), "left")
     lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
-    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(covered))
+    text = F.when(F.col(covered).isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     return (
         joined.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"))
-        .withColumn("n_removed", F.coalesce(F.size(F.array_distinct("covered")), F.lit(0)).cast("long"))
+        .withColumn("n_removed", F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long"))
         .withColumn("text", text)
         .select(*rest.columns, "n_lines", "n_removed")
     )

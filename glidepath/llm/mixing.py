@@ -10,6 +10,7 @@ order key shuffles the documents inside a shard.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,7 +111,13 @@ def split_quotas(quotas: DataFrame, shards: int = SHARDS, seed: int = SEED) -> D
 
 
 def mix_sources(
-    docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = SEED
+    docs: DataFrame,
+    weights=WEIGHTS,
+    max_repeats: int = MAX_REPEATS,
+    block_words: int = BLOCK_WORDS,
+    shards: int = SHARDS,
+    seed: int = SEED,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Plan the mix of ``docs`` (doc_id, text, source): one row per document with its pieces.
 
@@ -119,10 +126,12 @@ def mix_sources(
     Only the last document of a source's quota is cut, so each source gives exactly its target,
     rounded to words. A null or blank text has size 0 and no pieces; a null source is a source of its
     own; rows that repeat a doc_id are documents of their own; an empty table gives an empty plan.
-    Other columns are ignored. Equal input and seed give an equal mix.
+    The columns named in ``keep`` come along in a struct ``row``, all others are left out. Equal input
+    and seed give an equal mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")), "mix-sizes")
+    row = [F.struct(*keep).alias("row")] if keep else []
+    sized = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), *row), "mix-sizes")
     targets = source_targets(sized, weights, max_repeats).withColumn("quota", F.round("target").cast("long"))
     blocks = F.ceil(F.col("quota") / block_words).cast("long")
     ends = split_quotas(targets.select("source_no", blocks.alias("blocks")), shards, seed)
@@ -138,7 +147,7 @@ def mix_sources(
         placed.join(offsets, ["source_no", "bucket"])
         .withColumn("start", F.col("bucket_start") + F.sum("size").over(inside) - F.col("size"))
         .withColumn("pieces", _pieces(max_repeats, block_words, seed))
-        .select("doc_id", "source", "size", "source_size", "target", "pieces")
+        .select("doc_id", "source", "size", "source_size", "target", "pieces", *["row"][: len(row)])
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.resources import files
 
@@ -45,7 +46,7 @@ def _may_match(text: Column, kind: str, pattern: str) -> Column:
 def labelled_tokens(spark: SparkSession) -> DataFrame:
     """Training samples (token, is_random): random strings over the whole alphabet and known identifiers.
 
-    The identifiers are names and paths from the source of Python's standard library. Tokens of the
+    The identifiers are names and paths from the source of Python's standard library (PSF licence). Tokens of the
     texts to be searched are no samples: nobody knows which of them are secrets.
     """
     draw = random.Random(SAMPLE_SEED)
@@ -65,7 +66,8 @@ class MarkovRatio:
         table = F.split(F.lit(",".join(f"{r:.4f}" for r in self.ratios)), ",").cast("array<double>")
         places = [str(ALPHABET.find(chr(i))) for i in range(128)]
         codes = F.split(F.lit(",".join(places)), ",").cast("array<int>")
-        code = lambda i: F.get(codes, F.ascii(F.substring(token, i, F.lit(1))))
+        # Of a binary value any byte is read at once; of a string, all characters before it are counted.
+        code = lambda i: F.get(codes, F.ascii(F.substring(token.cast("binary"), i, F.lit(1)).cast("string")))
         total = F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0), lambda a, i: a + F.get(table, code(i) * len(ALPHABET) + code(i + 1)))
         return total / (F.length(token) - 1)
 
@@ -91,20 +93,50 @@ def train(samples: DataFrame) -> MarkovRatio:
     return MarkovRatio(tuple(r - o for r, o in zip(logs[True], logs[False], strict=True)))
 
 
-def _spans(text: Column, pattern: Column, group: int, least: int, kind: str, rank: int) -> Column:
-    """All matches in ``text`` as (start, rank, end, kind), by code points; short values are dropped."""
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    values = F.regexp_extract_all(text, pattern, F.lit(group))
-    add = lambda a, x: a + x
-    upto = lambda lengths, n: F.aggregate(F.slice(lengths, 1, n), F.lit(0), add)
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body reads it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    def span(value: Column, i: Column) -> Column:
-        start = upto(gaps, i + 1) + upto(F.transform(found, F.length), i)
-        end = start + F.length(F.get(found, i))
-        return F.when(F.length(value) >= least, F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind")))
 
-    return F.filter(F.transform(values, span), lambda s: s.isNotNull())
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, by doubling the distance combined over in each pass."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+    far = lambda k: F.pow(F.lit(2), k).cast("int")
+    step = lambda done, k: F.transform(done, lambda v, i: F.when(i >= far(k), add(v, F.get(done, i - far(k)))).otherwise(v))
+    return F.aggregate(passes, values, step)
+
+
+def _spans(text: Column, pattern: str, group: int, keep: Callable[[Column], Column], kind: str, rank: int) -> Column:
+    """Matches in ``text`` whose value is to be kept, as (start, rank, end, kind) by code points."""
+    # A match ends after all matches up to it and all that stands before each of them.
+    parts = F.zip_with(F.split(text, F.lit(pattern), -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("own")))
+    parts = F.filter(parts, lambda p: p["own"].isNotNull())
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+
+    def located(parts: Column) -> Column:
+        def each(ends: Column) -> Column:
+            span = lambda value, i: F.when(
+                keep(value),
+                F.struct((F.get(ends, i) - F.get(parts, i)["own"]).alias("start"), F.lit(rank).alias("rank"), F.get(ends, i).alias("end"), F.lit(kind).alias("kind")),
+            )
+            return F.filter(F.transform(values, span), lambda s: s.isNotNull())
+
+        return _let(_running(F.transform(parts, lambda p: p["gap"] + p["own"]), lambda a, b: a + b), each)
+
+    return _let(parts, located)
+
+
+def _untouched(rules: Column, tokens: Column) -> Column:
+    """The ``tokens`` that overlap none of the ``rules``, from one look at both in the order of their starts."""
+    is_rule = lambda s: s["rank"] < len(RULES)
+
+    def free(spans: Column) -> Column:
+        ends = _running(F.transform(spans, lambda s: F.when(is_rule(s), s["end"]).otherwise(0)), F.greatest)
+        starts = F.reverse(_running(F.reverse(F.transform(spans, lambda s: F.when(is_rule(s), s["start"]).otherwise(2**31 - 1))), F.least))
+        apart = lambda before, after: F.filter(spans, lambda s, i: ~is_rule(s) & (F.get(before, i) <= s["start"]) & (F.get(after, i) >= s["end"]))
+        return _let(ends, lambda before: _let(starts, lambda after: apart(before, after)))
+
+    return _let(F.array_sort(F.concat(rules, tokens)), free)
 
 
 NO_SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -119,21 +151,19 @@ def find_secrets(docs: DataFrame, model: MarkovRatio, threshold: float = THRESHO
     """
     none = F.array().cast(NO_SPANS)
     text = F.coalesce(F.col("text"), F.lit(""))
+    long_enough = lambda least: lambda value: F.length(value) >= least
     rules = [
-        F.when(_may_match(text, kind, pattern), _spans(text, F.lit(pattern), group, least, kind, rank)).otherwise(none)
+        F.when(_may_match(text, kind, pattern), _spans(text, pattern, group, long_enough(least), kind, rank)).otherwise(none)
         for rank, (kind, pattern, group, least) in enumerate(RULES)
     ]
-    flagged = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))), lambda t: model.score(t) >= threshold)
-    # The flagged tokens become a pattern of their own, so positions are worked out for them alone.
-    exact = F.concat(F.lit("(?<![A-Za-z0-9+/_-])(?:"), F.array_join("_flagged", "|"), F.lit(")(?![A-Za-z0-9+/_-])"))
-    escaped = F.transform(flagged, lambda t: F.regexp_replace(t, r"\+", r"\\+"))
-    free = lambda s: ~F.exists("rule_spans", lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"]))
+    is_random = lambda token: model.score(token) >= threshold
+    # Few texts have such a token; positions are worked out for those alone.
+    any_random = F.exists(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), is_random)
+    tokens = _spans(text, TOKEN, 0, is_random, RANDOM, len(RULES))
     return (
         docs.drop("rule_spans", "random_spans")
         .withColumn("rule_spans", F.array_sort(F.flatten(F.array(*rules))))
-        .withColumn("_flagged", escaped)
-        .withColumn("random_spans", F.when(F.size("_flagged") > 0, F.filter(_spans(text, exact, 0, 0, RANDOM, len(RULES)), free)).otherwise(none))
-        .drop("_flagged")
+        .withColumn("random_spans", F.when(any_random, _untouched(F.col("rule_spans"), tokens)).otherwise(none))
     )
 
 

@@ -216,12 +216,55 @@ def test_unmarked_secrets_are_found_however_many_there_are(spark, tmp_path):
 
 def test_line_dedup(spark, empty):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "a\nb", None, "", "b\nc\nd\nb\nc\nd"]
-    table = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, covered string")
-    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in lines.dedup_lines(table.drop("covered")).collect()}
+    clashing = "covered string, in_doc string, In_Text string, covered_ string, text_key string, lines string, starts string"
+    table = spark.createDataFrame([(i, t, *["clash"] * 7) for i, t in enumerate(texts)], f"doc_id long, text string, {clashing}")
+    found = lines.dedup_lines(table)
+    assert found.columns == [*table.columns, "n_lines", "n_removed"]
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in found.collect()}
     assert got == {0: (texts[0], 0), 1: ("x\ny", 4), 2: ("a\nb", 0), 3: (None, 0), 4: ("", 0), 5: ("", 6)}
     assert lines.dedup_lines(empty).count() == 0
 
 
+def test_lines_against_all_windows(spark, tmp_path):
+    rng = random.Random(12)
+    texts = ["\n".join(rng.choices("abc", k=rng.randint(0, 12))) for _ in range(120)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    seen, want = set(), []
+    for i, text in enumerate(texts):
+        own, gone = text.split("\n"), set()
+        for j in range(len(own) - 2):
+            gone |= {j, j + 1, j + 2} if tuple(own[j : j + 3]) in seen else set()
+            seen.add(tuple(own[j : j + 3]))
+        want.append((i, len(own), len(gone), "\n".join(x for j, x in enumerate(own) if j not in gone)))
+    assert sorted(map(tuple, lines.deduplicated_lines(spark, str(tmp_path)).collect())) == want
+
+
+def test_rule_spans_equal_those_of_regular_expressions(spark):
+    rng = random.Random(14)
+    parts = ["token", "API_key", "apikey", "Password", "secret", "=", ":", " ", '"', "'", "é", "AKIA", "ABCDEF0123", "abc123", "deadbeef" * 4, "0f" * 9, ".", "-x", "\n", "🙂"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(1500)]
+    rules = {
+        "assign": (re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 8),
+        "access": (re.compile("AKIA[A-Z0-9]+"), 0, 16),
+        "hex": (re.compile("[0-9a-f]+"), 0, 32),
+    }
+    model = secrets.train(secrets.labelled_tokens(spark))
+    for r in secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect():
+        text = texts[r["doc_id"]]
+        want = [(m.start(), rank, m.end(), kind) for rank, (kind, (p, group, least)) in enumerate(rules.items()) for m in p.finditer(text) if len(m[group]) >= least]
+        assert [tuple(s) for s in r["rule_spans"]] == sorted(want)
+        tokens = [m.span() for m in re.finditer("[A-Za-z0-9+/_-]{16,}", text)]
+        free = {(a, b) for a, b in tokens if not any(x < b and a < y for x, _, y, _ in want)}
+        assert {(s["start"], s["end"]) for s in r["random_spans"]} <= free
+
+
+def test_texts_with_very_many_digests(spark):
+    text = " ".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(20_000))
+    model = secrets.train(secrets.labelled_tokens(spark))
+    found = secrets.find_secrets(spark.createDataFrame([(1, text), (2, "aB3x" * 500_000)], "doc_id long, text string"), model)
+    assert [len(r["rule_spans"]) for r in found.orderBy("doc_id").collect()] == [20_000, 0]
+
+
 def test_mixing(docs, rows, empty):
     plan = mixing.mix_sources(docs, block_words=50, shards=5).collect()
     size = {r[0]: len(WORD.findall(r[1] or "")) for r in rows}
@@ -270,3 +313,39 @@ def test_fingerprints(docs, rows, empty):
     assert fingerprints.likeness(one, fingerprints.fingerprint("")) == 0
     assert fingerprints.with_next_text(empty).count() == 0
     assert "".join(fingerprints.as_text(fingerprints.fingerprint(""))) == ""
+
+
+def test_next_text_of_any_ids(spark, tmp_path):
+    rng = random.Random(15)
+    ids = [rng.randrange(-(2**63) + 1, 2**63) for _ in range(250)]
+    rows = [(i, f"text {n} " + "é" * rng.randrange(60)) for n, i in enumerate([*ids, *ids[:20], *range(2**60, 2**60 + 20)])] + [(None, "nobody's"), (None, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    order = sorted(((i, t or "") for i, t in rows), key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    want = [(*a, b[1]) for a, b in zip(order, order[1:] + order[:1])]
+    got = [tuple(r) for r in fingerprints.with_next_text(docs, bucket_bytes=700).collect()]
+    assert collections.Counter(got) == collections.Counter(want)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = collections.Counter()
+    for i, text, after in want:
+        half = len(text) // 2
+        edited = text[: len(text) - half] + after[:half]
+        one, two, other = (fingerprints.fingerprint(t) for t in (text, edited, after))
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        found[i, len(text), digest, fingerprints.as_text(one), fingerprints.as_text(two), fingerprints.likeness(one, two), fingerprints.likeness(one, other)] += 1
+    assert collections.Counter(map(tuple, fingerprints.edited_fingerprints(spark, str(tmp_path)).collect())) == found
+
+
+def test_mixing_stage_keeps_rows_of_equal_id_apart(spark):
+    # Weights and sizes are such that every document is taken once: one source with all its words.
+    rows = [(1, "one two three", "s", "x"), (1, "four five six", "s", "y"), (1, "four five six", "s", "y"), (2, "seven", "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, pieces string")
+    got = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert got.columns == docs.columns and sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_whole_pipeline(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = corpus_pipeline.run(spark, folder)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert got.columns == ["doc_id", "source", "ids"] and got.count() > 0
+    assert got.join(docs, "doc_id", "left_anti").count() == 0 and got.filter("ids IS NULL OR size(ids) < 2").count() == 0
