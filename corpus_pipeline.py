@@ -33,13 +33,19 @@ def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that stood in the same context before, and texts of which no line is left."""
+    """Remove lines that stood in the same context before, and texts of which no line is left.
+
+    Null and empty texts had no line to lose and stay; repeated rows count as one occurrence.
+    """
     left = dedup_lines(docs).filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate component."""
+    """Keep the document with the smallest doc_id of each near-duplicate component.
+
+    Texts without words are like nothing and stay. Rows that share a doc_id stay or go together.
+    """
     return docs.join(near_duplicates(docs, SIMILARITY_PERCENT).filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -47,14 +53,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat or leave out documents so that sources meet their weights, shuffled within each shard.
 
     Documents stay whole: one that its source's quota cuts is kept if half of it or more was taken.
+    Texts without words go; rows that repeat a doc_id are documents of their own.
     """
-    pieces = mix_sources(docs).select("doc_id", "size", F.explode("pieces").alias("p")).filter(2 * F.col("p.words") >= F.col("size"))
-    placed = docs.join(pieces.select("doc_id", "p.shard", "p.order_key"), "doc_id")
-    return placed.repartition(SHARDS, "shard").sortWithinPartitions("shard", "order_key").select(*docs.columns)
+    mixed = mix_sources(docs, keep=docs.columns)
+    placed = mixed.select("row", "size", F.explode("pieces").alias("p")).filter(2 * F.col("p.words") >= F.col("size"))
+    dealt = placed.select("row", F.col("p.shard").alias("shard"), F.col("p.order_key").alias("order_key")).repartition(SHARDS, "shard")
+    return dealt.sortWithinPartitions("shard", "order_key").select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of every text, each ended by an end id."""
+    """The piece ids of every text, each ended by an end id; a null or empty text has only that."""
     return encode(docs, default_model(spark)).select("doc_id", "source", "ids")
 
 
