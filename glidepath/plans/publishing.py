@@ -34,7 +34,8 @@ def publish_to(
 
     A caller who knows the first and last date of the candidates gives them as ``dates``; only that
     stretch of the target is then read. ``as_of`` marks the inserted rows and their counts with the
-    run they belong to.
+    run they belong to. Only one load may write to a target at a time: two at once could both find a
+    key absent and insert it twice.
     """
     target = read_or_empty(spark, target_path, U.SINK_SCHEMA)
     if dates is not None:

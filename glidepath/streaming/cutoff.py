@@ -144,13 +144,16 @@ def published_since(spark: SparkSession, target_path: str, before: DataFrame) ->
     return after.join(before.select(*SINK_KEY), SINK_KEY, "left_anti")
 
 
-def stream_cutoff_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both feeds through the cut-off publisher; return the rows it appended."""
+def stream_cutoff_publish(spark: SparkSession, data_dir: str, disorder: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Replay both feeds through the cut-off publisher; return the rows it appended.
+
+    Feeds whose files are not in the order of their arrivals need a ``disorder`` (see ``quote_stream``).
+    """
     t, idx, funds = cutoff_job_inputs(spark, data_dir)
     folder = run_folder(spark, "stream_cutoff_publish")
     target = f"{folder}/model_portfolio"
     write_table(t.model_portfolio, target)
-    quotes = quote_stream(spark, t.path("index_ticks"), t.path("asset_ticks"), t.markets, t.fund_universe, by_arrival=True)
+    quotes = quote_stream(spark, t.path("index_ticks"), t.path("asset_ticks"), t.markets, t.fund_universe, by_arrival=True, disorder=disorder)
     q = run_cutoff_publish(spark, quotes, idx, funds, t.fund_universe, t.risk_profiles, target, f"{folder}/checkpoint")
     finish(q)
     return published_since(spark, target, t.model_portfolio)

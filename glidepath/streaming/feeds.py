@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +45,16 @@ def quote_stream(
     fund_universe: DataFrame,
     max_files_per_trigger: int | None = None,
     by_arrival: bool = False,
+    disorder: dt.timedelta = dt.timedelta(0),
 ) -> DataFrame:
     """Usable, mapped quotes of both feeds as one stream (stream-static joins).
 
     With ``by_arrival`` each feed gets its own watermark on ``_arrival``. The
     stream's event time is then that of the slower feed, so the faster one
-    never closes a day for both.
+    never closes a day for both. ``disorder`` is how much older than the newest
+    arrival read so far an arrival in a later micro-batch may be and still
+    count. A day closes that much later; leave it at 0 where files come in the
+    order of their arrivals.
     """
     idx = read_feed(spark, index_path, "index_ticks", max_files_per_trigger)
     ast = read_feed(spark, asset_path, "asset_ticks", max_files_per_trigger)
@@ -56,7 +62,7 @@ def quote_stream(
     if by_arrival:
         # The deadline is inclusive and windows are half-open, hence the microsecond.
         arrival = F.col("recv_ts") - F.expr("INTERVAL 1 MICROSECOND")
-        feeds = [q.withColumn("_arrival", arrival).withWatermark("_arrival", "0 seconds") for q in feeds]
+        feeds = [q.withColumn("_arrival", arrival).withWatermark("_arrival", f"{int(disorder.total_seconds())} seconds") for q in feeds]
     return feeds[0].unionByName(feeds[1])
 
 
