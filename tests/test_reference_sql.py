@@ -2,7 +2,7 @@
 
 import pytest
 
-from glidepath.plans import cutoff_report, daily, ingest, intraday, published, publishing, quote_days, reports, studies
+from glidepath.plans import cutoff_report, daily, ingest, intraday, published, publishing, quote_days, reports, studies, tracking
 from glidepath.plans.sql import reference_sql
 from glidepath.streaming import cutoff, latest, live
 from tests.compare import assert_same, duck
@@ -65,6 +65,8 @@ JOBS = {
     "performance_report": studies.performance_report,
     "published_track_record": published.published_track_record,
     "close_quote_days": quote_days.close_quote_days,
+    "fund_tracking": tracking.fund_tracking,
+    "quote_outliers": tracking.quote_outliers,
 }
 
 SQL = reference_sql()
