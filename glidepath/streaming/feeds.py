@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glidepath.session import path_exists
 from glidepath.sources import quotes as Q
 from glidepath.sources.sink import batch_folder
 from glidepath.sources.tables import RAW_SCHEMAS
