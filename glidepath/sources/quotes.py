@@ -90,6 +90,25 @@ def stamp_snapshot_date(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumn("trade_date", F.to_date(newest))
 
 
+def source_quotes(ticks: DataFrame, feed: str, source: str) -> DataFrame:
+    """Usable quotes of one feed under the feed's own code (``source``), not yet matched to instruments."""
+    return ticks.select(
+        F.lit(feed).alias("feed"),
+        F.col(source).alias("source"),
+        parse_quote_ts("rms_dtm").alias("quote_ts"),
+        "seq",
+        clean_price("cur_p").alias("close"),
+    ).where(F.col("source").isNotNull() & F.col("quote_ts").isNotNull() & F.col("close").isNotNull())
+
+
+def match_instruments(latest: DataFrame, markets: DataFrame, fund_universe: DataFrame) -> DataFrame:
+    """Latest quotes by (feed, source) as those of configured instruments; other codes drop out."""
+    indices = markets.select(F.lit("index").alias("feed"), F.col("feed_code").alias("source"), "market", F.col("index_code").alias("code"))
+    funds = fund_universe.select(F.lit("asset").alias("feed"), F.col("isin").alias("source"), "market", "code")
+    # Several feed codes may stand for one instrument, so the newest is chosen once more.
+    return latest_quotes(latest.join(indices.unionByName(funds), ["feed", "source"]).drop("source"))
+
+
 def dedupe_deliveries(quotes: DataFrame) -> DataFrame:
     """One row per (feed, seq): rows equal in seq are repeated deliveries."""
     return quotes.dropDuplicates(["feed", "seq"])

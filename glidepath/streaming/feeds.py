@@ -65,6 +65,15 @@ def quote_stream(
     return feeds[0].unionByName(feeds[1])
 
 
+def source_quote_stream(
+    spark: SparkSession, index_path: str, asset_path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Usable quotes of both feeds as one stream, under the feeds' own codes (no join per tick)."""
+    idx = read_feed(spark, index_path, "index_ticks", max_files_per_trigger)
+    ast = read_feed(spark, asset_path, "asset_ticks", max_files_per_trigger)
+    return Q.source_quotes(idx, "index", "feed_code").unionByName(Q.source_quotes(ast, "asset", "isin"))
+
+
 class BatchOutputs:
     """Per-micro-batch output folders under ``out``; all are kept unless ``keep`` is given.
 

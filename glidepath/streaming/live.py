@@ -30,7 +30,7 @@ from glidepath.session import run_folder
 from glidepath.sources import bars as B
 from glidepath.sources.sink import newest_batch
 from glidepath.sources.tables import load_raw
-from glidepath.streaming.feeds import BatchOutputs, finish, quote_stream
+from glidepath.streaming.feeds import BatchOutputs, finish, source_quote_stream
 from glidepath.streaming.latest import latest_quote_state
 
 
@@ -101,6 +101,7 @@ def latest_with_reruns(
 def run_live_exposure(
     spark: SparkSession,
     quotes: DataFrame,
+    markets: DataFrame,
     index_series: DataFrame,
     asset_series: DataFrame,
     fund_universe: DataFrame,
@@ -126,7 +127,8 @@ def run_live_exposure(
     outputs = BatchOutputs(spark, out, keep_rounds)
 
     def sink(latest_quotes: DataFrame, batch_id: int) -> None:
-        snap = Q.stamp_snapshot_date(latest_quotes.withColumn("name", F.lit(None).cast("string")))
+        known = Q.match_instruments(latest_quotes, markets, fund_universe)
+        snap = Q.stamp_snapshot_date(known.withColumn("name", F.lit(None).cast("string")))
         snap = snap.persist(StorageLevel.MEMORY_AND_DISK)
         if snapshot_is_new(state, snap):
             latest = latest_after_history(state, snap, fund_universe, profiles)
@@ -158,10 +160,11 @@ def stream_live_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both feeds to the end and return the final exposure per market and profile."""
     t = load_raw(spark, data_dir)
     folder = run_folder(spark, "stream_live_exposure")
-    quotes = quote_stream(spark, t.path("index_ticks"), t.path("asset_ticks"), t.markets, t.fund_universe)
+    quotes = source_quote_stream(spark, t.path("index_ticks"), t.path("asset_ticks"))
     q = run_live_exposure(
         spark,
         quotes,
+        t.markets,
         B.index_series(t.index_bars, t.markets),
         B.asset_series(t.asset_bars, distinct=False),
         t.fund_universe,

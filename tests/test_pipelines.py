@@ -453,3 +453,13 @@ def test_live_snapshot_before_stored_end_equals_full_run(spark, request, folder)
     want = latest_exposure_of(full.performance)
     cols = ["market", "profile", "trade_date", "exposure"]
     assert_same(got.select(*cols).toPandas(), want.select(*cols).toPandas(), cols)
+
+
+def test_quotes_of_one_instrument_under_two_feed_codes(spark):
+    """Made-up quotes: the newest of both codes counts, an instrument listed twice stays one row."""
+    ts = dt.datetime
+    rows = [("index", "F1", ts(2025, 1, 2, 9), 1, 1.0), ("index", "F2", ts(2025, 1, 2, 10), 2, 2.0), ("asset", "F1", ts(2025, 1, 2), 3, 3.0)]
+    latest = spark.createDataFrame(rows, "feed string, source string, quote_ts timestamp, seq bigint, close double")
+    markets = spark.createDataFrame([("M", "I", "F1"), ("M", "I", "F2"), ("M", "I", "F2")], "market string, index_code string, feed_code string")
+    universe = spark.createDataFrame([("X", "M", "A1")], "isin string, market string, code string")
+    assert [tuple(r) for r in Q.match_instruments(latest, markets, universe).collect()] == [("M", "index", "I", ts(2025, 1, 2, 10), 2, 2.0)]
