@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.functions.prices import format_dt
-from glidepath.sources.sink import append_table, write_table
+from glidepath.sources.sink import write_table
+from glidepath.sources.targets import append_to_target
 
 SINK_KEY = ["dt", "mp_type", "code"]
 SINK_COLUMNS = ["dt", "mp_type", "code", "kn", "rtn_d", "wei_d"]
@@ -90,5 +91,5 @@ def publish(
     if as_of is not None:
         new = new.withColumn("as_of", F.lit(as_of.isoformat()).cast("date"))
     staged = write_table(new, stage_path)
-    append_table(staged, target_path)
+    append_to_target(staged, target_path)
     return PublishResult(staged, load_counts(staged, profiles))

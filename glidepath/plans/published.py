@@ -11,6 +11,7 @@ from glidepath.operators.series import running_product
 from glidepath.plans.daily import _backtest, _signals
 from glidepath.plans.publishing import scheduled_publishing
 from glidepath.sources.tables import load_raw
+from glidepath.sources.targets import read_target
 
 TOLERANCE = 1e-6
 
@@ -52,7 +53,7 @@ def reconcile_published(
     if published_path is None:
         published = scheduled_publishing(spark, data_dir)
     else:
-        published = spark.read.schema(SINK_SCHEMA).parquet(published_path)
+        published = read_target(spark, published_path, SINK_SCHEMA)
     return reconcile(published, _backtest(spark, data_dir).positions, tolerance)
 
 

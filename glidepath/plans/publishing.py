@@ -18,8 +18,9 @@ from glidepath.operators import publish as U
 from glidepath.plans.daily import DEFAULT_LOOKBACK_DAYS, _backtest
 from glidepath.plans.intraday import _intraday
 from glidepath.session import run_folder
-from glidepath.sources.sink import append_table, read_or_empty, write_table
+from glidepath.sources.sink import append_table
 from glidepath.sources.tables import load_raw
+from glidepath.sources.targets import append_to_target, read_target
 
 
 def publish_to(
@@ -32,15 +33,12 @@ def publish_to(
 ) -> U.PublishResult:
     """Insert-if-absent ``candidates`` (sink rows) into the table at ``target_path``.
 
-    A caller who knows the first and last date of the candidates gives them as ``dates``; only that
-    stretch of the target is then read. ``as_of`` marks the inserted rows and their counts with the
+    A caller who knows the first and last date of the candidates gives them as ``dates``; only those
+    months of the target are then read. ``as_of`` marks the inserted rows and their counts with the
     run they belong to. Only one load may write to a target at a time: two at once could both find a
     key absent and insert it twice.
     """
-    target = read_or_empty(spark, target_path, U.SINK_SCHEMA)
-    if dates is not None:
-        first, last = (d.strftime("%Y%m%d") for d in dates)
-        target = target.where(F.col("dt").between(first, last))
+    target = read_target(spark, target_path, U.SINK_SCHEMA, dates)
     stage = run_folder(spark, "publish-stage")
     res = U.publish(candidates, target, target_path, stage, profiles, as_of)
     run = F.lit(as_of.isoformat() if as_of else None).cast("date").alias("as_of")
@@ -51,7 +49,7 @@ def publish_to(
 def _target_copy(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
     folder = run_folder(spark, job)
     target = f"{folder}/model_portfolio"
-    write_table(load_raw(spark, data_dir).model_portfolio, target)
+    append_to_target(load_raw(spark, data_dir).model_portfolio, target)
     return folder, target
 
 
@@ -103,8 +101,8 @@ def portfolio_append(spark: SparkSession, data_dir: str, dates: int = 30) -> Dat
     """Append the last ``dates`` fund-calendar dates of positions as they are; returns the table."""
     _, target = _target_copy(spark, data_dir, "portfolio_append")
     batch = U.sink_rows(recent_positions(_backtest(spark, data_dir).positions, dates))
-    append_table(batch, target)
-    return spark.read.schema(U.SINK_SCHEMA).parquet(target)
+    append_to_target(batch, target)
+    return read_target(spark, target, U.SINK_SCHEMA)
 
 
 # The last calendar day of each month of the second half of 2024; the last run comes twice.
@@ -136,4 +134,4 @@ def scheduled_publishing(
     for as_of in runs:
         rows = U.sink_rows(_backtest(spark, data_dir, as_of=as_of, days=days).positions)
         publish_to(spark, rows, target, t.risk_profiles, (as_of - dt.timedelta(days=days), as_of), as_of)
-    return spark.read.schema(f"{U.SINK_SCHEMA}, as_of date").parquet(target)
+    return read_target(spark, target, f"{U.SINK_SCHEMA}, as_of date")

@@ -27,13 +27,6 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def read_or_empty(spark, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` if it does not exist yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def batch_folder(out: str, batch_id: int) -> str:
     return f"{out}/batch={batch_id:012d}"
 

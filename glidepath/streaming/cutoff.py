@@ -30,8 +30,8 @@ from glidepath.params import DEFAULT_CUTOFF, DEFAULT_LATENESS
 from glidepath.plans.incremental import HistoryState, history_state, positions_after_history, positions_on_days
 from glidepath.session import run_folder
 from glidepath.sources import bars as B
-from glidepath.sources.sink import write_table
 from glidepath.sources.tables import load_raw
+from glidepath.sources.targets import append_to_target, read_target
 from glidepath.streaming.feeds import finish, quote_stream
 
 
@@ -140,7 +140,7 @@ def published_since(spark: SparkSession, target_path: str, before: DataFrame) ->
     """Rows of the target whose key the earlier table ``before`` did not hold."""
     from glidepath.operators.publish import SINK_KEY, SINK_SCHEMA
 
-    after = spark.read.schema(SINK_SCHEMA).parquet(target_path)
+    after = read_target(spark, target_path, SINK_SCHEMA)
     return after.join(before.select(*SINK_KEY), SINK_KEY, "left_anti")
 
 
@@ -152,7 +152,7 @@ def stream_cutoff_publish(spark: SparkSession, data_dir: str, disorder: dt.timed
     t, idx, funds = cutoff_job_inputs(spark, data_dir)
     folder = run_folder(spark, "stream_cutoff_publish")
     target = f"{folder}/model_portfolio"
-    write_table(t.model_portfolio, target)
+    append_to_target(t.model_portfolio, target)
     quotes = quote_stream(spark, t.path("index_ticks"), t.path("asset_ticks"), t.markets, t.fund_universe, by_arrival=True, disorder=disorder)
     q = run_cutoff_publish(spark, quotes, idx, funds, t.fund_universe, t.risk_profiles, target, f"{folder}/checkpoint")
     finish(q)
