@@ -61,7 +61,19 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def kept_bytes(rows, length):
+@pytest.fixture(scope="module")
+def folder(docs, tmp_path_factory):
+    """The rows as a stored corpus."""
+    path = str(tmp_path_factory.mktemp("corpus"))
+    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{path}/documents.parquet")
+    return path
+
+
+def sha(data):
+    return hashlib.sha256(data if isinstance(data, bytes) else data.encode()).hexdigest()
+
+
+def gone_bytes(rows, length):
     data = [(r[0], (r[1] or "").encode()) for r in rows]
     count = collections.Counter(d[j : j + length] for _, d in data for j in range(len(d) - length + 1))
     for doc_id, d in data:
@@ -69,6 +81,11 @@ def kept_bytes(rows, length):
         for j in range(len(d) - length + 1):
             if count[d[j : j + length]] > 1:
                 gone[j : j + length] = True
+        yield doc_id, d, gone
+
+
+def kept_bytes(rows, length):
+    for doc_id, d, gone in gone_bytes(rows, length):
         yield doc_id, int(gone.sum()), bytes(np.frombuffer(d, np.uint8)[~gone])
 
 
@@ -80,22 +97,40 @@ def test_repeated_strings(docs, rows, empty, monkeypatch, frequent):
     assert repeated_bytes.remove_repeated_strings(empty).count() == 0
 
 
-@pytest.mark.parametrize("frequent", [100_000, 2])
-def test_repeated_passages(docs, rows, empty, monkeypatch, frequent):
-    monkeypatch.setattr(repeats, "FREQUENT", frequent)
-    first, want = {}, []
+def test_corpus_without_repeated_strings(spark, rows, folder):
+    want = []
+    for (doc_id, d, gone), (_, n_removed, kept) in zip(gone_bytes(rows, 200), kept_bytes(rows, 200)):
+        want.append((doc_id, len(d), n_removed, int((np.diff(gone.astype(int), prepend=0) == 1).sum()), sha(kept)))
+    got = repeated_bytes.documents_without_repeats(spark, folder).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def kept_words(rows):
+    first, found = {}, []
     split = [(r[0], WORD.findall(r[1] or "")) for r in rows]
     for doc_id, w in split:
         for j in range(len(w) - 49):
             first.setdefault(tuple(w[j : j + 50]), doc_id)
     for doc_id, w in split:
         gone = {k for j in range(len(w) - 49) if first[tuple(w[j : j + 50])] < doc_id for k in range(j, j + 50)}
-        want.append((doc_id, len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
+        found.append((doc_id, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
+    return found
+
+
+@pytest.mark.parametrize("frequent", [100_000, 2])
+def test_repeated_passages(docs, rows, empty, monkeypatch, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    want = [(doc_id, n_removed, kept) for doc_id, _, n_removed, kept in kept_words(rows)]
     got = repeated_passages.remove_repeated_passages(docs).select("doc_id", "n_removed", "kept").collect()
     assert sorted(map(tuple, got)) == want
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_corpus_without_repeated_passages(spark, rows, folder):
+    got = repeated_passages.documents_without_passages(spark, folder).select("doc_id", "n_words", "n_removed", "kept_sha256")
+    assert sorted(map(tuple, got.collect())) == [(*r[:3], sha(r[3])) for r in kept_words(rows)]
+
+
 def test_suffix_order_and_prefixes():
     tokens = np.random.default_rng(1).integers(0, 3, 700)
     order = suffix_order(tokens, 700)
@@ -105,7 +140,7 @@ def test_suffix_order_and_prefixes():
     assert common_prefixes(tokens, order, 700)[1:].tolist() == [shared(a, b) for a, b in zip(order, order[1:])]
 
 
-def test_near_duplicates(docs, rows, empty):
+def test_near_duplicates(spark, docs, rows, empty, folder):
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
     for r in rows:
@@ -120,6 +155,8 @@ def test_near_duplicates(docs, rows, empty):
     got = near_duplicates.near_duplicates(docs).collect()
     assert sorted(map(tuple, got)) == [(r[0], len(s), c, r[0] == c) for r, s, c in zip(rows, sets, root)]
     assert len({r["component_id"] for r in got}) < len(rows)
+    stored = near_duplicates.document_components(spark, folder).select("doc_id", "n_shingles", "component_id", "kept")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, got))
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
@@ -349,3 +386,50 @@ def test_whole_pipeline(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert got.columns == ["doc_id", "source", "ids"] and got.count() > 0
     assert got.join(docs, "doc_id", "left_anti").count() == 0 and got.filter("ids IS NULL OR size(ids) < 2").count() == 0
+
+
+def test_languages_of_a_corpus(spark, tmp_path):
+    """Labels of held-out documents, here all wrong, must not matter."""
+    words = {"en": "the house and the tree near this water", "de": "das Haus und der Baum an diesem Wasser", "xx": "zzq qqz zqz"}
+    held = lambda i: zlib.crc32(str(i).encode()) % 5 == 0
+    rows = [(i, words[lang] + f" {i}", "xx" if held(i) else lang) for i in range(200) for lang in [("en", "de")[i % 2]]]
+    rows += [(201, None, "en"), (202, "12 - 3", "de"), (203, "", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in languages.document_languages(spark, str(tmp_path)).collect()}
+    assert len(got) == len(rows)
+    for i, r in got.items():
+        assert r.held_out == held(i) and 0 <= r.score <= 1
+        assert r.lang_pred == ("und" if i > 200 else ("en", "de")[i % 2])
+
+
+def test_pieces_of_a_corpus(spark, rows, folder):
+    processor = pieces.WordTable(open(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL), "rb").read()).processor
+    want = []
+    for r in rows:
+        ids = processor.encode(r[1] or "", add_eos=True)
+        want.append((r[0], len(ids), sha(" ".join(map(str, ids))), sha(processor.decode(ids))))
+    assert sorted(map(tuple, pieces.document_pieces(spark, folder).collect())) == sorted(want)
+
+
+def test_mix_of_a_corpus(spark, rows, folder):
+    got = mixing.mixed_documents(spark, folder).collect()
+    size = {r[0]: len(WORD.findall(r[1] or "")) for r in rows}
+    assert {r["doc_id"]: r["size"] for r in got} == size
+    for source in ("s1", "s2", None):
+        own = [r for r in got if r["source"] == source]
+        assert {r["source_size"] for r in own} == {sum(r["size"] for r in own)}
+        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 1 and all(r["taken"] <= 3 * r["size"] for r in own)
+
+
+def test_neighbours_of_stored_embeddings(spark, tmp_path):
+    """So few vectors are all compared, so ranks and scores are exact; copies tie."""
+    points = np.random.default_rng(4).integers(-3, 4, (400, 8)).astype(np.float32)
+    points[50:90] = points[:40]
+    table = [(i, p.tolist()) for i, p in enumerate(points)] + [(1000, None), (1020, [0.0] * 8), (1040, [float("inf")] * 8)]
+    spark.createDataFrame(table, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    want = []
+    for q in range(0, 400, 20):
+        near = sorted((-float(points[q].astype(float) @ p), i) for i, p in enumerate(points.astype(float)) if i != q and p.any())[:20]
+        want += [(q, rank, i, -away) for rank, (away, i) in enumerate(near, 1)] if points[q].any() else []
+    got = neighbours.embedding_neighbours(spark, str(tmp_path)).select("query_id", "rank", "vec_id", "score")
+    assert sorted(map(tuple, got.collect())) == want
