@@ -15,6 +15,7 @@ from glidepath.sources.tables import load_raw
 
 OUTLIER_LIMIT = 0.01
 RECENT_QUOTES, FEWEST_QUOTES = 50, 10
+QUOTES_PER_TASK = 250_000
 
 
 def tracking(fund_bars: DataFrame, index_series: DataFrame) -> DataFrame:
@@ -49,20 +50,26 @@ def fund_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking(funds, B.index_series(t.index_bars, t.markets))
 
 
-def judged_quotes(quotes: DataFrame, limit: float = OUTLIER_LIMIT) -> DataFrame:
+def judged_quotes(quotes: DataFrame, limit: float = OUTLIER_LIMIT, tasks: int | None = None) -> DataFrame:
     """``quotes`` with ``median``, that of the 50 quotes before on the same date, and whether it is an ``outlier``.
 
     Quotes count in the order of (quote_ts, seq), however late they came; repeated deliveries count
     once. One with fewer than 10 quotes before it is never an outlier. Outliers stay in later medians.
+    The instruments' dates are dealt over ``tasks`` tasks (default: as Spark chooses).
     """
     day = ["market", "feed", "code", "quote_date"]
-    # One shuffle by instrument and date serves the repeated deliveries and the medians.
-    rows = quotes.withColumn("quote_date", F.to_date("quote_ts")).repartition(*day).dropDuplicates([*day, "seq"])
-    recent = Window.partitionBy(*day).orderBy("quote_ts", "seq").rowsBetween(-RECENT_QUOTES, -1)
+    order = ["quote_ts", "seq"]
+    rest = [c for c in quotes.columns if c not in (*day, *order)]
+    dated = quotes.withColumn("quote_date", F.to_date("quote_ts"))
+    dealt = dated.repartition(tasks, *day) if tasks else dated.repartition(*day)
+    # Grouped in the order of the medians' window, so one shuffle and one sort serve both.
+    once = dealt.groupBy(*day, *order).agg(F.first(F.struct(*rest)).alias("_q"))
+    rows = once.select(*[F.col(f"_q.{c}").alias(c) if c in rest else F.col(c) for c in dated.columns])
+    recent = Window.partitionBy(*day).orderBy(*order).rowsBetween(-RECENT_QUOTES, -1)
     n, middle = F.size("recent"), lambda i: F.get("recent", F.floor(i / 2).cast("int"))
     far = F.abs(F.col("close") / F.col("median") - F.lit(1.0)) > limit + 1e-9
     return (
-        rows.withColumn("recent", F.array_sort(F.collect_list("close").over(recent)))
+        rows.withColumn("recent", F.sort_array(F.collect_list("close").over(recent)))
         .withColumn("median", (middle(n - 1) + middle(n)) / 2)
         .withColumn("outlier", F.coalesce(far, F.lit(False)) & (n >= FEWEST_QUOTES))
         .drop("quote_date", "recent")
@@ -77,7 +84,9 @@ def quote_outliers(spark: SparkSession, data_dir: str, out: str | None = None, l
     """
     t = load_raw(spark, data_dir)
     out = out or f"{run_folder(spark, 'quote-outliers')}/quotes"
-    quotes = judged_quotes(Q.all_quotes(t.index_ticks, t.asset_ticks, t.markets, t.fund_universe), limit)
+    # More quotes make more tasks, not larger ones.
+    tasks = max(spark.sparkContext.defaultParallelism, (t.index_ticks.count() + t.asset_ticks.count()) // QUOTES_PER_TASK)
+    quotes = judged_quotes(Q.all_quotes(t.index_ticks, t.asset_ticks, t.markets, t.fund_universe), limit, tasks)
     quotes.write.partitionBy("outlier").parquet(out)
     schema = quotes.schema
     return spark.read.schema(schema).parquet(out).where("outlier").select("market", "feed", "code", "quote_ts", "seq", "close", "median")
