@@ -113,40 +113,51 @@ def history_rows(
     return HistoryRows(index_rows(signals, params), _fund_rows(fund_bars), params)
 
 
+def _kept(frame: DataFrame, store: str | None, name: str) -> DataFrame:
+    """``frame`` cached; with ``store`` it is written there once and read back by later calls."""
+    if store:
+        spark, folder = frame.sparkSession, f"{store}/{name}"
+        newest = newest_batch(spark, folder)
+        frame = spark.read.parquet(newest) if newest else write_table(frame, batch_folder(folder, time.time_ns()))
+    return frame.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def history_state(
-    index_series: DataFrame, asset_series: DataFrame, fund_universe: DataFrame, params: StrategyParams = DEFAULT_PARAMS
+    index_series: DataFrame,
+    asset_series: DataFrame,
+    fund_universe: DataFrame,
+    params: StrategyParams = DEFAULT_PARAMS,
+    store: str | None = None,
 ) -> HistoryState:
-    """Compute and persist the history state used by live and cut-off rounds."""
+    """Compute and persist the history state used by live and cut-off rounds.
+
+    With ``store`` the state at the end of history is written to that folder, and a job that starts
+    again reads it instead of the whole history. Give a new folder whenever the history, the funds or
+    ``params`` have changed.
+    """
     c = F.col
     signals = index_signals(index_series, params)
     newest_first = Window.partitionBy("market").orderBy(c("trade_date").desc())
     ranked = signals.withColumn("_rn", F.row_number().over(newest_first))
     tail = c("_rn") <= F.lit(params.window - 1)
-    index_state = (
-        ranked.groupBy("market")
-        .agg(
-            F.max("trade_date").alias("last_date"),
-            F.max(F.when(c("_rn") == 1, c("seed"))).alias("prev_seed"),
-            F.max(F.when(c("_rn") == 1, c("benchmark_growth"))).alias("last_growth"),
-            F.max_by("close", F.when(c("close").isNotNull(), c("trade_date"))).alias("last_filled"),
-            F.max(F.when(tail, c("close"))).alias("tail_max"),
-            F.count(F.when(tail, c("close"))).alias("tail_count"),
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    index_state = ranked.groupBy("market").agg(
+        F.max("trade_date").alias("last_date"),
+        F.max(F.when(c("_rn") == 1, c("seed"))).alias("prev_seed"),
+        F.max(F.when(c("_rn") == 1, c("benchmark_growth"))).alias("last_growth"),
+        F.max_by("close", F.when(c("close").isNotNull(), c("trade_date"))).alias("last_filled"),
+        F.max(F.when(tail, c("close"))).alias("tail_max"),
+        F.count(F.when(tail, c("close"))).alias("tail_count"),
     )
+    index_state = _kept(index_state, store, "index_state")
     fund_bars = attach_universe(asset_series, fund_universe).select("market", "code", "trade_date", "close")
-    fund_last = (
-        fund_bars.groupBy("market", "code")
-        .agg(
-            F.max("trade_date").alias("last_date"),
-            F.max_by("close", F.when(c("close").isNotNull(), c("trade_date"))).alias("last_close"),
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    fund_last = fund_bars.groupBy("market", "code").agg(
+        F.max("trade_date").alias("last_date"),
+        F.max_by("close", F.when(c("close").isNotNull(), c("trade_date"))).alias("last_close"),
     )
+    fund_last = _kept(fund_last, store, "fund_last")
     ends = fund_last.groupBy("market").agg(F.max("last_date").alias("trade_date"))
-    market_end = ends.join(signals.select("market", "trade_date", "held"), ["market", "trade_date"], "left").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    market_end = ends.join(signals.select("market", "trade_date", "held"), ["market", "trade_date"], "left")
+    market_end = _kept(market_end, store, "market_end")
     # One row: the newest stored date (a single value, used to pick the path).
     both = index_state.select(c("last_date").alias("d")).unionByName(fund_last.select(c("last_date").alias("d")))
     end_date = both.agg(F.max("d")).first()[0]

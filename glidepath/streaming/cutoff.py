@@ -44,14 +44,15 @@ def cutoff_snapshots(quotes: DataFrame, cutoff: dt.timedelta = DEFAULT_CUTOFF, l
     deadline = _seconds(cutoff + lateness)
     day_of_arrival = F.date_add(F.to_date(feed_clock("_arrival") - F.make_interval(secs=F.lit(deadline))), 1)
     tod = F.unix_seconds(F.col("quote_ts")) - F.unix_seconds(F.date_trunc("day", F.col("quote_ts")).cast("timestamp"))
-    qualifies = (F.to_date("quote_ts") == day_of_arrival) & (tod < F.lit(_seconds(cutoff)))
-    # Every usable quote passes the watermark, so arrivals after the cut-off
-    # close the day (each feed has its own watermark); only qualifying quotes compete for the snapshot (the
-    # ordering is NULL for the others, which max_by skips).
-    best = F.max_by(F.struct("quote_ts", "seq", "close"), F.when(qualifies, F.struct("quote_ts", "seq"))).alias("_q")
+    # Every usable quote passes the watermark, so arrivals after the cut-off close the day (each feed has
+    # its own watermark); only qualifying quotes are grouped. The condition is a single comparison with the
+    # arrival: Spark would move a part that doesn't name it ahead of the watermark.
+    qualifies = F.when(tod < F.lit(_seconds(cutoff)), F.to_date("quote_ts")) == day_of_arrival
+    best = F.max_by(F.struct("quote_ts", "seq", "close"), F.struct("quote_ts", "seq")).alias("_q")
     win = F.window("_arrival", "1 day", startTime=f"{deadline} seconds")
     return (
-        quotes.groupBy(win.alias("w"), "market", "feed", "code")
+        quotes.where(qualifies)
+        .groupBy(win.alias("w"), "market", "feed", "code")
         .agg(best)
         .where(F.col("_q").isNotNull())
         .select(F.to_date(feed_clock("w.end")).alias("quote_day"), "market", "feed", "code", "_q.*")
@@ -97,11 +98,15 @@ def run_cutoff_publish(
     available_now: bool = True,
     interval: str = "5 seconds",
     on_batch=None,
+    history_store: str | None = None,
 ):
-    """Start the cut-off stream; closed days are published in day order into ``target_path``."""
+    """Start the cut-off stream; closed days are published in day order into ``target_path``.
+
+    With ``history_store`` a restart reads the state of stored history from that folder (see ``history_state``).
+    """
     index_series = index_series.persist(StorageLevel.MEMORY_AND_DISK)
     asset_series = asset_series.persist(StorageLevel.MEMORY_AND_DISK)
-    state = history_state(index_series, asset_series, fund_universe)
+    state = history_state(index_series, asset_series, fund_universe, store=history_store)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         from glidepath.plans.publishing import publish_to
