@@ -76,6 +76,8 @@ class HistoryState:
                 ending at it (persisted on first use)
     fund_rows   every stored configured-fund row with its close and the filled
                 close up to it (persisted on first use)
+    signals     what the index frames above are worked out from, so that the
+                signal chain runs once (persisted on first use)
     """
 
     index_state: DataFrame
@@ -85,6 +87,7 @@ class HistoryState:
     params: StrategyParams
     index_rows: DataFrame
     fund_rows: DataFrame
+    signals: DataFrame
 
     def frames(self) -> list[DataFrame]:
         """The cached tables, to be released when a stream ends."""
@@ -136,7 +139,8 @@ def history_state(
     ``params`` have changed.
     """
     c = F.col
-    signals = index_signals(index_series, params)
+    signals = index_signals(index_series, params).select("market", "trade_date", "close", "seed", "held", "benchmark_growth")
+    signals = signals.persist(StorageLevel.MEMORY_AND_DISK)
     newest_first = Window.partitionBy("market").orderBy(c("trade_date").desc())
     ranked = signals.withColumn("_rn", F.row_number().over(newest_first))
     tail = c("_rn") <= F.lit(params.window - 1)
@@ -169,6 +173,7 @@ def history_state(
         params,
         index_rows(signals, params).persist(StorageLevel.MEMORY_AND_DISK),
         _fund_rows(fund_bars).persist(StorageLevel.MEMORY_AND_DISK),
+        signals,
     )
 
 

@@ -12,7 +12,8 @@ deadline (cut-off + lateness). Windows are half-open [start, end) while the
 deadline is inclusive, so the window runs over ``recv_ts`` minus one
 microsecond. Each closed day is published insert-if-absent (anti-join against
 the target), which makes the replay of a micro-batch after a failure
-idempotent: keys already appended are not written again.
+idempotent: keys already appended are not written again. A micro-batch whose
+publication had ended before the failure is not computed again.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from glidepath.operators.allocation import POSITION_COLUMNS
 from glidepath.operators.publish import sink_rows
 from glidepath.params import DEFAULT_CUTOFF, DEFAULT_LATENESS
 from glidepath.plans.incremental import HistoryState, history_state, positions_after_history, positions_on_days
-from glidepath.session import run_folder
+from glidepath.session import mark_done, path_exists, run_folder
 from glidepath.sources import bars as B
 from glidepath.sources.tables import load_raw
 from glidepath.sources.targets import append_to_target, read_target
@@ -103,9 +104,8 @@ def run_cutoff_publish(
     """Start the cut-off stream; closed days are published in day order into ``target_path``.
 
     With ``history_store`` a restart reads the state of stored history from that folder (see ``history_state``).
+    ``on_batch`` is called with the batch and the day for every day of a published micro-batch, again if it is replayed.
     """
-    index_series = index_series.persist(StorageLevel.MEMORY_AND_DISK)
-    asset_series = asset_series.persist(StorageLevel.MEMORY_AND_DISK)
     state = history_state(index_series, asset_series, fund_universe, store=history_store)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -115,10 +115,13 @@ def run_cutoff_publish(
         # The distinct closed days of one micro-batch: a handful of dates.
         days = sorted(r["quote_day"] for r in batch.select("quote_day").distinct().collect())
         if days:
-            # Each day is computed with its own snapshot; days never share a
-            # key, so one insert-if-absent publish covers the whole batch.
-            rows = batch_positions(batch, days, state, fund_universe, profiles)
-            publish_to(spark, sink_rows(rows), target_path, profiles, (days[0], days[-1]))
+            published = f"{checkpoint}/published/{batch_id}"
+            if not path_exists(spark, published):
+                # Each day is computed with its own snapshot; days never share a
+                # key, so one insert-if-absent publish covers the whole batch.
+                rows = batch_positions(batch, days, state, fund_universe, profiles)
+                publish_to(spark, sink_rows(rows), target_path, profiles, (days[0], days[-1]))
+                mark_done(spark, published)
             for day in days:
                 if on_batch is not None:
                     on_batch(batch_id, day)
@@ -132,7 +135,7 @@ def run_cutoff_publish(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
-    query.kept = (index_series, asset_series, *state.frames())
+    query.kept = state.frames()
     return query
 
 

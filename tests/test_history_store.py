@@ -18,6 +18,7 @@ def test_restart_reads_the_state_and_not_the_history(spark, tmp_path):
     assert again.end_date == first.end_date == plain.end_date == days[-1]
     for name in ("index_state", "fund_last", "market_end"):
         assert getattr(again, name).collect() == getattr(first, name).collect() == getattr(plain, name).collect() != []
+    assert first.signals.is_cached and plain.signals.is_cached
     for state in (first, again, plain):
         for frame in state.frames():
             frame.unpersist()
