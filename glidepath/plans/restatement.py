restate_corrected_bars: stored positions are shuffled once instead of three times

Symptom: restating a few hundred corrected bars moved several times the bytes of the stored tables between machines.
Evidence: the profiler, 0.02 GB: 408 MB of shuffle, 244 MB of it the stored positions, sent once to look for later versions, once for moved weights and once for moved returns; all stored bars were sent and grouped to find those with a correction.
Fix: later versions and corrections are read from files of their own, so Spark knows how few they are; moved weights and returns are brought together before the positions are joined to them; version numbers come from the folder names, which also lets a restatement without changes be repeated more than once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1291 -> 1081 s, shuffle 5.02 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.21 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 436 -> 407 MB; at 6 GB of input CPU 5997 -> 4402 s, shuffle 30.94 -> 14.35 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 7.18 GB, longest task 180 -> 136 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1371 -> 1091 s, shuffle 5.02 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.21 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 436 -> 407 MB.

@@ -36,10 +36,13 @@ def store_history(t: RawTables, store: str) -> None:
 
 
 def _real_corrections(stored: DataFrame, corrections: DataFrame, table: str) -> DataFrame:
-    """The corrections that replace a stored bar and differ from it, each once."""
+    """The corrections that replace a stored bar and differ from it, each once.
+
+    Only stored bars that have a correction are grouped.
+    """
     keys, names = BAR_KEYS[table], [c.split()[0] for c in RAW_SCHEMAS[table].split(", ")]
     rest = [c for c in names if c not in keys]
-    old = stored.select(*keys, F.struct(*rest).alias("_old")).dropDuplicates(keys)
+    old = stored.join(corrections.select(*keys), keys, "left_semi").select(*keys, F.struct(*rest).alias("_old")).dropDuplicates(keys)
     new = corrections.select(*keys, F.struct(*rest).alias("_new")).dropDuplicates(keys)
     return new.join(old, keys).where(~F.col("_new").eqNullSafe(F.col("_old"))).select(*keys, "_new.*").select(*names)
 
@@ -62,15 +65,16 @@ def changed_positions(positions: DataFrame, moved_weights: DataFrame, moved_retu
     """``positions`` whose return or weight changes, with old and new values of both.
 
     ``moved_weights`` has market, trade_date and held_new, ``moved_returns`` market, code, trade_date
-    and asset_ret_new; all other positions are left alone.
+    and asset_ret_new; all other positions are left alone. Both are brought together per fund and date
+    first, so that the positions, by far the largest table, are joined to them once.
     """
     c = F.col
     ratios = profiles.select("profile", "ratio")
     # A value that moved to NULL must be told from one that didn't move.
+    weights = moved_weights.join(universe.select("market", "code").distinct(), "market").withColumn("_w", F.lit(True))
+    moved = weights.join(moved_returns.withColumn("_r", F.lit(True)), ["market", "code", "trade_date"], "full")
     rows = (
-        positions.join(moved_weights.withColumn("_w", F.lit(True)), ["market", "trade_date"], "left")
-        .join(moved_returns.withColumn("_r", F.lit(True)), ["market", "code", "trade_date"], "left")
-        .where(c("_w") | c("_r"))
+        positions.join(moved, ["market", "code", "trade_date"])
         .join(universe.select("market", "code", "funds"), ["market", "code"])
         .join(ratios, "profile")
     )
@@ -88,8 +92,10 @@ def restate(spark: SparkSession, store: str, index_corrections: DataFrame, asset
     finished one changes nothing. Only one restatement of a store may run at a time.
     """
     bars = {name: current_rows(spark, f"{store}/{name}", keys) for name, keys in BAR_KEYS.items()}
-    given = {"index_bars": index_corrections, "asset_bars": asset_corrections}
     work = run_folder(spark, "restatement")
+    # Written first, so that Spark knows how few they are when it plans the joins with the stored bars.
+    given = {"index_bars": index_corrections, "asset_bars": asset_corrections}
+    given = {name: write_table(rows, f"{work}/given/{name}") for name, rows in given.items()}
     fixes = {name: write_table(_real_corrections(bars[name], given[name], name), f"{work}/{name}") for name in BAR_KEYS}
 
     markets = t.markets.join(fixes["index_bars"].select(F.col("scode").alias("index_code")).distinct(), "index_code", "left_semi")
