op5_nearest_neighbours: scores of many queries come from one product

Symptom: over four fifths of the CPU seconds went into Python, about 3 ms for each query and block of vectors.
Evidence: a profile of one block of 13,000 vectors: 1.1 ms to copy out the proposed vectors, 0.3 ms to score them, 0.8 ms to sort all scores for 20 results, 0.9 ms to propose them. the profiler, 0.02 GB: 1397 CPU seconds a GB, 1173 of them Python.
Fix: one matrix product scores 32 queries with a block; of the vectors that the trees propose, only those that can be among the nearest are compared exactly and sorted. Proposals are counted only for queries that got new ones.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 188 -> 170 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7580 -> 1435 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 499 -> 80 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 210 -> 160 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,6 +21,8 @@ BITS = 32
 SHARE, LEAST = 0.6, 1000
 BLOCK_ROWS = 16384
 QUERY_ROWS = 1024
+# Queries whose scores with a whole block are held at the same time.
+SCORED_ROWS = 32
 
 
 class HashForest:
@@ -41,22 +43,30 @@ class HashForest:
         own = [self._codes(queries, t) for t in range(len(self.codes))]
         left = np.arange(len(queries))
         masks = np.zeros((len(queries), len(self.vectors)), dtype=bool)
+        wanted = min(wanted, len(self.vectors))
         for shift in range(BITS + 1):  # the number of low bits that no longer have to match
             bounds = []
             for codes, query in zip(self.codes, own):
                 low = (query[left] >> shift) << shift
                 bounds.append((np.searchsorted(codes, low), np.searchsorted(codes, low + (1 << shift))))
             # The unions are only worked out once the ranges together are large enough.
-            ready = np.flatnonzero(sum(high - low for low, high in bounds) >= min(wanted, len(self.vectors)))
+            ready = np.flatnonzero(sum(high - low for low, high in bounds) >= wanted)
             for i in ready:
                 for order, (low, high) in zip(self.orders, bounds):
                     masks[left[i], order[low[i] : high[i]]] = True
-            left = left[masks[left].sum(axis=1) < min(wanted, len(self.vectors))]
+            left = np.delete(left, [i for i in ready if np.count_nonzero(masks[left[i]]) >= wanted])
             if not len(left):
                 break
         return masks
 
 
+def shortlist(scores: np.ndarray, k: int, error: float) -> np.ndarray:
+    """Places of all scores that can be among the ``k`` largest if each may be off by ``error``."""
+    if len(scores) <= k:
+        return np.arange(len(scores))
+    return np.flatnonzero(~(scores < -np.partition(-scores, k - 1)[k - 1] - 2 * error))
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows whose vector can be searched: not null, not all zero, all components finite."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -90,13 +100,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
         found = [(ids[:0], ids[:0], points[:0, 0])]
         if len(known) and len(asking):
             forest = HashForest(points[order])
+            # Two ways of adding up an inner product differ by no more, for vectors as long as the longest here.
+            error = points.shape[1] * np.finfo(float).eps * np.einsum("ij,ij->i", points, points).max()
             for start in range(0, len(asking), QUERY_ROWS):
                 batch = asking[start : start + QUERY_ROWS]
-                for name, point, mask in zip(ids[batch], points[batch], forest.candidates(points[batch], max(LEAST, int(share * len(known))))):
-                    near = np.flatnonzero(mask & (known != name))
-                    scores = forest.vectors[near] @ point
-                    best = np.lexsort((known[near], -scores))[:k]
-                    found.append((np.full(len(best), name), known[near][best], scores[best]))
+                masks = forest.candidates(points[batch], max(LEAST, int(share * len(known))))
+                for first in range(0, len(batch), SCORED_ROWS):
+                    some = slice(first, first + SCORED_ROWS)
+                    # One product for many queries costs less than copying out the proposed vectors of
+                    # each. It rounds otherwise than single pairs do, so it only picks whom to compare.
+                    products = points[batch[some]] @ forest.vectors.T
+                    for name, point, mask, product in zip(ids[batch[some]], points[batch[some]], masks[some], products):
+                        near = np.flatnonzero(mask & (known != name))
+                        near = near[shortlist(product[near], k, error)]
+                        scores = forest.vectors[near] @ point
+                        best = np.lexsort((known[near], -scores))[:k]
+                        found.append((np.full(len(best), name), known[near][best], scores[best]))
         return pa.table([np.concatenate(c) for c in zip(*found)], names=["query_id", "vec_id", "score"])
 
     found = indexed.unionByName(sent).groupBy("block", "part").applyInArrow(search, "query_id long, vec_id long, score double")

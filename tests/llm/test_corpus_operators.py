@@ -340,6 +340,27 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_shortlist_keeps_whatever_can_be_among_the_largest():
+    scores = np.array([1.0, 3.0, 3.0 - 1e-13, 2.0, 3.0, 3.0, -1.0])
+    assert neighbours.shortlist(scores, 2, 1e-15).tolist() == [1, 4, 5]
+    assert neighbours.shortlist(scores, 2, 1e-12).tolist() == [1, 2, 4, 5]
+    assert neighbours.shortlist(scores, 7, 1e-12).tolist() == neighbours.shortlist(scores, 2, np.inf).tolist() == list(range(7))
+    assert 3 in neighbours.shortlist(np.array([1.0, 0.0, 5.0, np.nan]), 1, 0.0)
+
+
+def test_neighbours_of_repeated_ids_and_copies(spark):
+    """Every pair is compared alone, so scores don't depend on which queries are searched together."""
+    points = np.random.default_rng(6).standard_normal((1500, 24))
+    points[700:740] = points[20]
+    table = [(i % 1400, p.tolist()) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame(table, "vec_id long, embedding array<double>")
+    key = ["query_id", "rank", "vec_id", "score"]
+    whole = {tuple(r) for r in neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 40 = 20"), share=1.0).select(*key).collect()}
+    alone = {tuple(r) for r in neighbours.nearest_neighbours(vectors, vectors.filter("vec_id = 20"), share=1.0).select(*key).collect()}
+    assert {r for r in whole if r[0] == 20} == alone != set()
+    assert [r[2] for r in sorted(alone, key=lambda r: r[1])] == sorted(range(700, 740))[:20]
+
+
 def test_fingerprints(docs, rows, empty):
     found = fingerprints.with_next_text(docs, bucket_bytes=5000).collect()
     order = sorted(((r[0], r[1] or "") for r in rows), reverse=True)
